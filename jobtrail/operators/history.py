@@ -13,17 +13,34 @@ from jobtrail.sources.schemas import ERROR_CODE_COLUMNS, ERROR_DIAG_COLUMNS
 LOG_COLUMNS = ["job_id", "status_ts", "status", "site", "host"]
 
 
+TaskIds = Iterable[int] | DataFrame | None
+
+
+def restrict_to_tasks(df: DataFrame, task_ids: TaskIds) -> DataFrame:
+    """Rows of ``df`` whose task_id is listed; all rows when ``task_ids`` is None.
+
+    A Python list becomes an ``IN`` predicate that reaches the Parquet scan.  A
+    DataFrame with a ``task_id`` column (for instance the result of a ranking) becomes
+    a left semi join, so the list never has to pass through the driver; Spark
+    broadcasts it when its measured size is small.
+    """
+    if task_ids is None:
+        return df
+    if isinstance(task_ids, DataFrame):
+        return df.join(task_ids.select("task_id").distinct(), "task_id", "left_semi")
+    return df.where(F.col("task_id").isin(list(task_ids)))
+
+
 def task_jobs(
     jobs: DataFrame,
-    task_ids: Iterable[int] | None = None,
+    task_ids: TaskIds = None,
     final_status: str | None = None,
 ) -> DataFrame:
     """Jobs of the given tasks (all tasks when None), optionally with one exact outcome.
 
     Both predicates are on plain columns and reach the Parquet scan as pushed filters.
     """
-    if task_ids is not None:
-        jobs = jobs.where(F.col("task_id").isin(list(task_ids)))
+    jobs = restrict_to_tasks(jobs, task_ids)
     if final_status is not None:
         jobs = jobs.where(F.col("final_status") == F.lit(final_status))
     return jobs
@@ -54,7 +71,7 @@ def usable_log(status_log: DataFrame) -> DataFrame:
 
 
 def failed_job_history(
-    status_log: DataFrame, jobs: DataFrame, task_ids: Iterable[int] | None = None
+    status_log: DataFrame, jobs: DataFrame, task_ids: TaskIds = None
 ) -> DataFrame:
     """Every log row of the jobs whose final status is exactly 'failed', scouts included.
 
@@ -66,7 +83,7 @@ def failed_job_history(
 
 
 def job_history(
-    status_log: DataFrame, jobs: DataFrame, task_ids: Iterable[int] | None = None
+    status_log: DataFrame, jobs: DataFrame, task_ids: TaskIds = None
 ) -> DataFrame:
     """Every log row of archived jobs of any outcome, with the job's error columns.
 
@@ -101,7 +118,7 @@ def job_history(
 def history_with_labels(
     status_log: DataFrame,
     jobs: DataFrame,
-    task_ids: Iterable[int] | None = None,
+    task_ids: TaskIds = None,
     final_status: str | None = None,
 ) -> DataFrame:
     """Log rows joined to the job columns a timeline needs (scout flag, error signature).

@@ -10,8 +10,6 @@ where Spark's partial aggregation absorbs hot tasks and sites.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,8 +78,10 @@ def with_timeline(history: DataFrame) -> DataFrame:
       computed on the job's first row only and then spread over the job, so the
       de-duplication runs once per job.
     * The level is the 0-based position of the row's status in the path.
+    * ``_rn`` (1-based place in the job) and ``_cnt`` (rows of the job) stay attached
+      so later steps can pick a job's last or second-to-last row without sorting again.
 
-    Both window layers share one partitioning and ordering, so Spark plans one
+    All window layers share one partitioning and ordering, so Spark plans one
     exchange and one sort for all of them.
     """
     w = job_window()
@@ -89,6 +89,7 @@ def with_timeline(history: DataFrame) -> DataFrame:
     staged = (
         history.withColumn("_rn", F.row_number().over(w))
         .withColumn("end_ts", F.coalesce(F.lead("status_ts").over(w), F.col("status_ts")))
+        .withColumn("_cnt", F.count(F.lit(1)).over(whole))
         .withColumn("_all", F.collect_list("status").over(whole))
         .withColumn("_path_first", F.when(F.col("_rn") == 1, F.array_distinct("_all")))
         .drop("_all")
@@ -106,7 +107,7 @@ def with_timeline(history: DataFrame) -> DataFrame:
 def job_timeline_full(
     status_log: DataFrame,
     jobs: DataFrame,
-    task_ids: Iterable[int] | None = None,
+    task_ids=None,
     final_status: str | None = None,
 ) -> DataFrame:
     """Timeline rows with the helper columns ``path`` and ``_rn`` still attached."""
@@ -117,7 +118,7 @@ def job_timeline_full(
 def job_timeline(
     status_log: DataFrame,
     jobs: DataFrame,
-    task_ids: Iterable[int] | None = None,
+    task_ids=None,
     final_status: str | None = None,
 ) -> DataFrame:
     """Every log row of every archived job with time in status, path, level and labels.
@@ -128,14 +129,19 @@ def job_timeline(
 
 
 def failed_timeline(
-    status_log: DataFrame, jobs: DataFrame, task_ids: Iterable[int] | None = None
+    status_log: DataFrame, jobs: DataFrame, task_ids=None, keep_positions: bool = False
 ) -> DataFrame:
-    """Timeline rows of the jobs whose final status is exactly 'failed', scouts included."""
-    return job_timeline(status_log, jobs, task_ids, "failed").select(*REPORT_COLUMNS)
+    """Timeline rows of the jobs whose final status is exactly 'failed', scouts included.
+
+    With ``keep_positions`` the rows keep ``_rn`` and ``_cnt`` for the pre-failure steps.
+    """
+    full = job_timeline_full(status_log, jobs, task_ids, "failed")
+    extra = ["_rn", "_cnt"] if keep_positions else []
+    return full.select(*REPORT_COLUMNS, *extra)
 
 
 def status_durations(
-    status_log: DataFrame, jobs: DataFrame, task_ids: Iterable[int] | None = None
+    status_log: DataFrame, jobs: DataFrame, task_ids=None
 ) -> DataFrame:
     """Time each job spent in each logged status, until its next status change."""
     w = job_window()
@@ -150,7 +156,7 @@ def status_durations(
 
 
 def status_paths(
-    status_log: DataFrame, jobs: DataFrame, task_ids: Iterable[int] | None = None
+    status_log: DataFrame, jobs: DataFrame, task_ids=None
 ) -> DataFrame:
     """One row per job: its path of distinct statuses, the path length and its label."""
     full = job_timeline_full(status_log, jobs, task_ids)
@@ -164,7 +170,7 @@ def status_paths(
 
 
 def status_levels(
-    status_log: DataFrame, jobs: DataFrame, task_ids: Iterable[int] | None = None
+    status_log: DataFrame, jobs: DataFrame, task_ids=None
 ) -> DataFrame:
     """Each log row with the position of its status in the job's path."""
     return job_timeline(status_log, jobs, task_ids).select(
@@ -172,45 +178,65 @@ def status_levels(
     )
 
 
-def _pre_failure(timeline: DataFrame, position: int, drop_failed: bool) -> DataFrame:
-    # Exactly repeated rows tie on the order keys; the one placed later in the job
-    # has the later end, so end_ts breaks the tie the way the timeline order does.
+PRE_FAILED_COLUMNS = [
+    "job_id",
+    "task_id",
+    "status_ts",
+    "pre_failed",
+    "site",
+    "host",
+    "attempt",
+    "final_status",
+    "start_ts",
+    "end_ts",
+    "duration_hours",
+    "status_level",
+    "sequence",
+]
+
+
+def _as_pre_failed(rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("status", "pre_failed").select(*PRE_FAILED_COLUMNS)
+
+
+def _pre_failure_by_sort(timeline: DataFrame, position: int, drop_failed: bool) -> DataFrame:
+    # For timelines that no longer carry their row numbers.  Exactly repeated rows tie
+    # on the order keys; the one placed later in the job has the later end, so end_ts
+    # breaks the tie the way the timeline order does.
     w_rev = Window.partitionBy("job_id").orderBy(
         *timeline_order(descending=True), F.col("end_ts").desc_nulls_last()
     )
     rows = timeline.where(F.col("status") != F.lit("failed")) if drop_failed else timeline
-    picked = rows.withColumn("_pos", F.row_number().over(w_rev)).where(F.col("_pos") == position)
-    return picked.select(
-        "job_id",
-        "task_id",
-        "status_ts",
-        F.col("status").alias("pre_failed"),
-        "site",
-        "host",
-        "attempt",
-        "final_status",
-        "start_ts",
-        "end_ts",
-        "duration_hours",
-        "status_level",
-        "sequence",
-    )
+    return rows.withColumn("_pos", F.row_number().over(w_rev)).where(F.col("_pos") == position)
 
 
 def last_status_before_failure(timeline: DataFrame) -> DataFrame:
-    """For each failed job, its last row that is not exactly 'failed'.
+    """For each job of ``timeline``, its last row whose status is not exactly 'failed'.
 
     ``timeline`` holds the rows of failed jobs with durations computed over all rows;
     the 'failed' rows are dropped afterwards.  A job with nothing left gives no row.
-    Spark plans the ``row_number() == 1`` filter as a group limit, so each job keeps
-    one row before and after the sort.
+    When the rows still carry their place in the job (``_rn``), the last remaining row
+    is found with a whole-job maximum over the existing partitioning and order, so no
+    further shuffle or sort is planned.
     """
-    return _pre_failure(timeline, 1, drop_failed=True)
+    if "_rn" in timeline.columns:
+        whole = _whole_job(job_window())
+        keep = F.when(F.col("status") != F.lit("failed"), F.col("_rn"))
+        picked = timeline.withColumn("_last_kept", F.max(keep).over(whole)).where(
+            F.col("_rn") == F.col("_last_kept")
+        )
+    else:
+        picked = _pre_failure_by_sort(timeline, 1, drop_failed=True)
+    return _as_pre_failed(picked)
 
 
 def penultimate_status(timeline: DataFrame) -> DataFrame:
     """For each job, its second-to-last row whatever its status (none for one-row jobs)."""
-    return _pre_failure(timeline, 2, drop_failed=False)
+    if "_rn" in timeline.columns:
+        picked = timeline.where(F.col("_rn") == F.col("_cnt") - 1)
+    else:
+        picked = _pre_failure_by_sort(timeline, 2, drop_failed=False)
+    return _as_pre_failed(picked)
 
 
 def pre_failure_status_counts(pre_failed: DataFrame) -> DataFrame:
