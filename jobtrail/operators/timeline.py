@@ -270,7 +270,7 @@ def job_lifetimes(timeline: DataFrame) -> DataFrame:
     )
 
 
-def _per_job_then_group(rows: DataFrame, keys: list[str], value: str | None) -> DataFrame:
+def rows_and_jobs_per_group(rows: DataFrame, keys: list[str], value: str | None) -> DataFrame:
     """Rows, distinct jobs, total and maximum of ``value`` per ``keys``.
 
     Rows are first summed per job (the data is already partitioned by job), then per
@@ -288,7 +288,7 @@ def _per_job_then_group(rows: DataFrame, keys: list[str], value: str | None) ->
 
 def time_in_status_by_task(timeline: DataFrame) -> DataFrame:
     """Hours each task's jobs spent per status, with row and job counts."""
-    g = _per_job_then_group(timeline, ["task_id", "status"], "duration_hours")
+    g = rows_and_jobs_per_group(timeline, ["task_id", "status"], "duration_hours")
     return g.select(
         "task_id",
         "status",
@@ -302,20 +302,20 @@ def time_in_status_by_task(timeline: DataFrame) -> DataFrame:
 
 def site_status_hours(timeline: DataFrame) -> DataFrame:
     """Per log site, status and outcome: rows, jobs and hours spent (NULL site is a group)."""
-    g = _per_job_then_group(timeline, ["site", "status", "final_status"], "duration_hours")
+    g = rows_and_jobs_per_group(timeline, ["site", "status", "final_status"], "duration_hours")
     return g.select("site", "status", "final_status", "rows", "jobs", "total_hours", "max_hours")
 
 
 def status_transition_counts(timeline: DataFrame) -> DataFrame:
     """Per task, how often jobs moved from one status to the next (NULL after the last)."""
     with_next = timeline.withColumn("next_status", F.lead("status").over(job_window()))
-    g = _per_job_then_group(with_next, ["task_id", "status", "next_status"], None)
+    g = rows_and_jobs_per_group(with_next, ["task_id", "status", "next_status"], None)
     return g.select("task_id", "status", "next_status", F.col("rows").alias("transitions"), "jobs")
 
 
 def sequence_groups(timeline: DataFrame) -> DataFrame:
     """Catalogue of distinct status paths per task with a stable id and job/row counts."""
-    g = _per_job_then_group(timeline, ["task_id", "sequence"], None)
+    g = rows_and_jobs_per_group(timeline, ["task_id", "sequence"], None)
     return g.select(
         "task_id",
         "sequence",
