@@ -27,7 +27,8 @@ def restrict_to_tasks(df: DataFrame, task_ids: TaskIds) -> DataFrame:
     if task_ids is None:
         return df
     if isinstance(task_ids, DataFrame):
-        return df.join(task_ids.select("task_id").distinct(), "task_id", "left_semi")
+        listed = task_ids.select("task_id").distinct()
+        return df.join(listed, "task_id", "left_semi").select(*df.columns)
     return df.where(F.col("task_id").isin(list(task_ids)))
 
 

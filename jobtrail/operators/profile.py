@@ -102,14 +102,14 @@ def _exact_medians(long: DataFrame, keys: list[str]) -> DataFrame:
     )
     spans = numbered.groupBy(*keys).agg(
         F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
+    ).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first", "_n")
     lower = F.col("_first") + F.floor((F.col("_n") - 1) / 2)
     upper = F.col("_first") + F.floor(F.col("_n") / 2)
-    cond = [numbered[k].eqNullSafe(spans[k]) for k in keys]
+    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
     middle = numbered.join(spans, cond, "inner").where(
         (F.col("position") == lower) | (F.col("position") == upper)
     )
-    return middle.groupBy(*[numbered[k] for k in keys]).agg(F.avg("value").alias("median_value"))
+    return middle.groupBy(*keys).agg(F.avg("value").alias("median_value"))
 
 
 def group_numeric_stats(
@@ -147,9 +147,11 @@ def group_numeric_stats(
         )
     else:
         stats = long.groupBy(*keys).agg(*aggs)
-        medians = _exact_medians(long, keys)
-        cond = [stats[k].eqNullSafe(medians[k]) for k in keys]
-        stats = stats.join(medians, cond, "left").select(stats["*"], medians["median_value"])
+        medians = _exact_medians(long, keys).select(
+            *[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)], "median_value"
+        )
+        cond = [F.col(k).eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
+        stats = stats.join(medians, cond, "left")
     return stats.select(
         *keys, "rows", "min_value", "mean_value", "max_value", "median_value", "stddev_value"
     )

@@ -73,7 +73,7 @@ def category_range_filter(
     """
     domain = category_domain(df, [column], order).where(F.col("ordinal").between(lo, hi))
     kept = domain.select(F.col("value").alias(column))
-    return df.join(kept, column, "left_semi")
+    return df.join(kept, column, "left_semi").select(*df.columns)
 
 
 def search_predicate(df: DataFrame, patterns: dict[str, str]) -> Column:
