@@ -36,10 +36,12 @@ from jobtrail.operators.timeline import (
     TIMELINE_COLUMNS,
     rows_and_jobs_per_group,
     failed_timeline,
+    job_timeline,
     job_timeline_full,
     last_status_before_failure,
     sequence_groups,
     slowest_statuses,
+    time_in_status_by_task,
 )
 from jobtrail.session import cut_lineage
 from jobtrail.sources import sinks
@@ -181,3 +183,24 @@ def slowest_tasks_failure_drilldown(
     return pre.join(F.broadcast(top), "task_id", "inner").select(
         "rank", "task_id", "duration_days", "job_id", "pre_failed", "status_ts", "site", "duration_hours"
     )
+
+
+def slowest_tasks_time_in_status(
+    status_log: DataFrame,
+    jobs: DataFrame,
+    tasks: DataFrame,
+    start: str = DEFAULT_PERIOD_START,
+    end: str = DEFAULT_PERIOD_END,
+    limit: int = SLOWEST_TASKS_LIMIT,
+) -> DataFrame:
+    """For the slowest completed user tasks, the hours their jobs spent in each status.
+
+    Answers where a slow task lost its time: rows, jobs, total, mean and longest hours
+    per status, next to the task's rank and duration.  The ranking (at most ``limit``
+    rows) is broadcast and restricts the jobs before the log is joined.
+    """
+    top = slowest_user_tasks(tasks, start, end, limit)
+    per_status = time_in_status_by_task(job_timeline(status_log, jobs, F.broadcast(top)))
+    return per_status.join(F.broadcast(top), "task_id", "inner").select(
+        "rank", "task_id", "duration_days", "status", "rows", "jobs", "total_hours", "mean_hours", "max_hours"
+    )

@@ -220,6 +220,12 @@ def slowest_tasks_failure_drilldown(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def slowest_tasks_time_in_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.slowest_tasks_time_in_status(
+        _log(spark, data_dir), _jobs(spark, data_dir), _tasks(spark, data_dir)
+    )
+
+
 # Sites
 
 

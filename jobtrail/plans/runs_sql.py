@@ -69,6 +69,14 @@ SELECT top.rank, pre.task_id, top.duration_days, pre.job_id, pre.pre_failed, pre
 FROM pre JOIN top USING (task_id)
 """
 
+SLOWEST_TASKS_TIME_IN_STATUS_SQL = f"""
+WITH top AS ({tasks.SLOWEST_USER_TASKS_SQL}),
+per_status AS ({timeline.TIME_IN_STATUS_BY_TASK_SQL})
+SELECT top.rank, p.task_id, top.duration_days, p.status, p.rows, p.jobs, p.total_hours,
+       p.mean_hours, p.max_hours
+FROM per_status p JOIN top USING (task_id)
+"""
+
 SITE_JOBS_IN_TASK_WINDOW_SQL = f"""
 WITH listed AS (
     SELECT {LARGE_TASK_ID} AS task_id
