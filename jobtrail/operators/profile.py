@@ -203,6 +203,23 @@ def infer_column_kinds(df: DataFrame, cols: list[str] | None = None) -> DataFram
     return counts.select(F.explode(rows).alias("_r")).select("_r.column_name", "_r.kind")
 
 
+def apply_column_kinds(df: DataFrame, kinds: dict[str, str]) -> DataFrame:
+    """Cast text columns by their inferred kind: numbers to double, dates to timestamps.
+
+    ``kinds`` maps column names to 'number', 'date' or 'string', for instance the
+    collected result of ``infer_column_kinds`` (one row per column, so it is small).
+    """
+    def typed(c: str) -> Column:
+        kind = kinds.get(c, "string")
+        if kind == "number":
+            return F.col(c).try_cast("double").alias(c)
+        if kind == "date":
+            return F.try_to_timestamp(F.col(c).cast("string")).cast("timestamp_ntz").alias(c)
+        return F.col(c)
+
+    return df.select(*[typed(c) for c in df.columns])
+
+
 TEXT_FEATURES = ["status", "site", "host", "final_status", "is_scout", "sequence", "error_signature"]
 
 
@@ -210,9 +227,11 @@ def _feature_list(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.sparkSession.createDataFrame([(c,) for c in cols], "feature string")
 
 
-def column_cardinality(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+def column_cardinality(df: DataFrame, cols: list[str] | None = None, max_values: int = CROWDED_AT - 1) -> DataFrame:
     """Exact distinct non-NULL values per text column, and whether the axis is crowded.
 
+    A column is crowded when it has more than ``max_values`` distinct values.
+
     Distinct (feature, value) pairs are found first, partially on every partition, and
     then counted per feature, so no single feature's values meet in one task.
     """
@@ -222,10 +241,12 @@ def column_cardinality(df: DataFrame, cols: list[str] | None = None) -> DataFram
     out = _feature_list(df, cols).join(counts, "feature", "left").select(
         "feature", F.coalesce(F.col("distinct_values"), F.lit(0).cast("long")).alias("distinct_values")
     )
-    return out.withColumn("crowded", F.col("distinct_values") >= CROWDED_AT)
+    return out.withColumn("crowded", F.col("distinct_values") > max_values)
 
 
-def column_cardinality_approx(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def column_cardinality_approx(
+    df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01, max_values: int = CROWDED_AT - 1
+) -> DataFrame:
     """Distinct values per text column from HyperLogLog++ sketches, in one pass."""
     cols = cols or TEXT_FEATURES
     agg = df.agg(*[F.approx_count_distinct(as_text(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
@@ -235,7 +256,7 @@ def column_cardinality_approx(df: DataFrame, cols: list[str] | None = None, rsd:
     return (
         agg.select(F.explode(rows).alias("_r"))
         .select("_r.feature", "_r.approx_distinct")
-        .withColumn("crowded", F.col("approx_distinct") >= CROWDED_AT)
+        .withColumn("crowded", F.col("approx_distinct") > max_values)
     )
 
 

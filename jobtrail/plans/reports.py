@@ -120,18 +120,25 @@ def timeline_records_export(
     return sinks.read_records(rows.sparkSession, path, RECORD_SCHEMA)
 
 
-def cohort_of() -> F.Column:
-    """'scouts' for scouts, else 'finished' or 'failed' by exact outcome, else NULL."""
-    return (
+def cohort_of(include_closed: bool = False) -> F.Column:
+    """'scouts' for scouts, else 'finished' or 'failed' by exact outcome, else NULL.
+
+    With ``include_closed`` non-scout 'closed' jobs form a 'closed' cohort too.
+    """
+    cohort = (
         F.when(F.col("is_scout") == F.lit("SCOUT"), F.lit("scouts"))
         .when(F.col("final_status") == F.lit("finished"), F.lit("finished"))
         .when(F.col("final_status") == F.lit("failed"), F.lit("failed"))
     )
+    if include_closed:
+        cohort = cohort.when(F.col("final_status") == F.lit("closed"), F.lit("closed"))
+    return cohort
 
 
-def assign_cohorts(timeline: DataFrame) -> DataFrame:
+def assign_cohorts(timeline: DataFrame, include_closed: bool = False) -> DataFrame:
     """Timeline rows with their cohort in front; rows of no cohort are dropped."""
-    return timeline.withColumn("cohort", cohort_of()).where(F.col("cohort").isNotNull()).select(
+    cohort = cohort_of(include_closed)
+    return timeline.withColumn("cohort", cohort).where(F.col("cohort").isNotNull()).select(
         "cohort", *[c for c in timeline.columns if not c.startswith("_")]
     )
 
