@@ -11,6 +11,7 @@ executor cannot make the per-partition counts and the rows disagree.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +33,17 @@ def with_global_position(
     Rows that tie on every order key take adjacent positions in an arbitrary order.
     """
     n = partitions or _partition_count(df)
-    numbered = cut_lineage(
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    # Range partitioning samples its input before shuffling it; holding the input
+    # keeps that from computing it twice.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = cut_lineage(
+            source.repartitionByRange(n, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_mid", F.monotonically_increasing_id())
+        )
+    finally:
+        source.unpersist()
     pid = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid") - F.shiftleft(pid, _LOCAL_BITS)
     sizes = numbered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
@@ -54,6 +61,23 @@ def with_global_position(
     )
 
 
+def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
+    """``df`` with a 1-based INT ``name`` ranking rows in ``order`` inside each ``keys`` group.
+
+    Rows are numbered globally in (keys, order); a row's rank is its position minus the
+    first position of its group.  A group with many rows is spread over many tasks
+    instead of filling one window partition.
+    """
+    group_order = [F.col(k).asc_nulls_first() for k in keys]
+    numbered = with_global_position(df, [*group_order, *order], name="_rank_pos")
+    firsts = numbered.groupBy(*keys).agg(F.min("_rank_pos").alias("_rank_first"))
+    renamed = firsts.select(*[F.col(k).alias(f"_rank_key{i}") for i, k in enumerate(keys)], "_rank_first")
+    cond = [F.col(k).eqNullSafe(F.col(f"_rank_key{i}")) for i, k in enumerate(keys)]
+    joined = numbered.join(renamed, cond, "inner")
+    rank = (F.col("_rank_pos") - F.col("_rank_first") + 1).cast("int")
+    return joined.select(*[F.col(c) for c in df.columns], rank.alias(name))
+
+
 def timeline_row_order() -> list[Column]:
     """job_id, then the job's own row order; the end breaks ties of repeated rows."""
     return [F.col("job_id").asc(), *timeline_order(), F.col("end_ts").asc_nulls_first()]

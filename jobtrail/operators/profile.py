@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from jobtrail.functions.columns import epoch_micros, ts_text
-from jobtrail.operators.ordering import with_global_position
+from jobtrail.operators.ordering import rank_within, with_global_position
 
 CROWDED_AT = 26  # A text axis with this many distinct values or more is too crowded to label.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -160,16 +160,16 @@ def group_numeric_stats(
 def group_value_counts(df: DataFrame, group_col: str = "status", cols: list[str] | None = None) -> DataFrame:
     """Per group, feature and value (NULL is a value): rows and rank, most frequent first.
 
-    Ties go to the smaller value, NULL last.  The ranking window is partitioned by
-    group and feature, so it holds one row per distinct value, never the raw rows.
+    Ties go to the smaller value, NULL last.  Counts are two-phase aggregates; the rank
+    comes from global positions, so a feature with very many distinct values (host
+    names, say) is ranked across many tasks.
     """
     cols = cols or ["site", "host", "final_status", "is_scout", "sequence", "error_signature"]
     long = _long_values(df, group_col, cols, lambda c: as_text(df, c))
     counts = long.groupBy(group_col, "feature", "value").agg(F.count(F.lit(1)).alias("rows"))
-    w = Window.partitionBy(group_col, "feature").orderBy(
-        F.col("rows").desc(), F.col("value").asc_nulls_last()
+    return rank_within(
+        counts, [group_col, "feature"], [F.col("rows").desc(), F.col("value").asc_nulls_last()]
     )
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def infer_column_kinds(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -270,7 +270,8 @@ def category_domain(df: DataFrame, cols: list[str] | None = None, order: list[st
     """Distinct non-NULL values of each text column, numbered 0.. by first appearance.
 
     The first appearance is the smallest ``order`` key among the value's rows, found by
-    a grouped minimum; the numbering window holds one row per distinct value.
+    a grouped minimum; values are then numbered inside each feature through global
+    positions, so no feature's values have to meet in one task.
     """
     cols = cols or ["status", "site", "final_status"]
     order = order or ["job_id", "status_ts", "status", "host", "site", "end_ts"]
@@ -280,5 +281,5 @@ def category_domain(df: DataFrame, cols: list[str] | None = None, order: list[st
         F.col("_p.f").alias("feature"), F.col("_p.v").alias("value"), "_k"
     )
     firsts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.min("_k").alias("_first"))
-    w = Window.partitionBy("feature").orderBy("_first")
-    return firsts.select("feature", "value", (F.row_number().over(w) - 1).cast("int").alias("ordinal"))
+    ranked = rank_within(firsts, ["feature"], [F.col("_first").asc()], name="_rank")
+    return ranked.select("feature", "value", (F.col("_rank") - 1).cast("int").alias("ordinal"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -61,7 +62,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the shared checkpoint folder and drop its lineage.
 
     Used where a result is read more than once and must not be recomputed differently,
-    or where a long iteration would otherwise grow its plan.
+    or where a long iteration would otherwise grow its plan.  The rows are held in the
+    executors' storage while the checkpoint is taken, so they are computed once rather
+    than once for the action and again for writing the checkpoint files.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
