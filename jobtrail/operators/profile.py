@@ -247,17 +247,18 @@ def column_cardinality(df: DataFrame, cols: list[str] | None = None, max_values:
 def column_cardinality_approx(
     df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01, max_values: int = CROWDED_AT - 1
 ) -> DataFrame:
-    """Distinct values per text column from HyperLogLog++ sketches, in one pass."""
+    """Distinct values per text column from HyperLogLog++ sketches, in one pass.
+
+    Values are unpivoted and sketched per feature, so each aggregation row holds one
+    sketch; partial sketches merge across partitions and no value list is ever built.
+    """
     cols = cols or TEXT_FEATURES
-    agg = df.agg(*[F.approx_count_distinct(as_text(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
-    rows = F.array(
-        *[F.struct(F.lit(c).alias("feature"), F.col(f"_d{i}").alias("approx_distinct")) for i, c in enumerate(cols)]
-    )
-    return (
-        agg.select(F.explode(rows).alias("_r"))
-        .select("_r.feature", "_r.approx_distinct")
-        .withColumn("crowded", F.col("approx_distinct") > max_values)
+    long = _long_values(df, None, cols, lambda c: as_text(df, c))
+    sketched = long.groupBy("feature").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    out = _feature_list(df, cols).join(sketched, "feature", "left").select(
+        "feature", F.coalesce(F.col("approx_distinct"), F.lit(0).cast("long")).alias("approx_distinct")
     )
+    return out.withColumn("crowded", F.col("approx_distinct") > max_values)
 
 
 def column_ranges(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
