@@ -31,6 +31,24 @@ def task_failure_overview(jobs: DataFrame) -> DataFrame:
     return counts.withColumn("failed_share", share)
 
 
+def job_retry_outcomes(jobs: DataFrame) -> DataFrame:
+    """Per task and attempt number: jobs, jobs per exact outcome and the failed share.
+
+    Shows whether retried jobs of a task fare better than first attempts.  A two-phase
+    aggregation on (task, attempt), so a task with most of the jobs is combined on
+    every partition first.
+    """
+    status = F.col("final_status")
+    counts = jobs.groupBy("task_id", "attempt").agg(
+        F.count(F.lit(1)).alias("jobs"),
+        *[F.count(F.when(status == F.lit(o), 1)).alias(o) for o in OUTCOMES],
+    )
+    share = F.try_divide(
+        F.col("failed").cast("double"), (F.col("finished") + F.col("failed")).cast("double")
+    )
+    return counts.withColumn("failed_share", share)
+
+
 # Reference SQL (DuckDB dialect) over archived_jobs.
 
 TASK_FAILURE_OVERVIEW_SQL = """
@@ -49,3 +67,17 @@ SELECT *, CASE WHEN finished + failed = 0 THEN NULL
                ELSE CAST(failed AS DOUBLE) / CAST(finished + failed AS DOUBLE) END AS failed_share
 FROM c
 """
+
+JOB_RETRY_OUTCOMES_SQL = """
+WITH c AS (
+    SELECT task_id, attempt, count(*) AS jobs,
+           count(*) FILTER (WHERE final_status = 'finished') AS finished,
+           count(*) FILTER (WHERE final_status = 'failed') AS failed,
+           count(*) FILTER (WHERE final_status = 'closed') AS closed,
+           count(*) FILTER (WHERE final_status = 'cancelled') AS cancelled
+    FROM archived_jobs GROUP BY task_id, attempt
+)
+SELECT *, CASE WHEN finished + failed = 0 THEN NULL
+               ELSE CAST(failed AS DOUBLE) / CAST(finished + failed AS DOUBLE) END AS failed_share
+FROM c
+"""

@@ -325,6 +325,34 @@ def sequence_groups(timeline: DataFrame) -> DataFrame:
     )
 
 
+def site_queue_wait_daily(history: DataFrame, jobs: DataFrame, running: str = "running") -> DataFrame:
+    """Per job site and day a job first appeared: how long jobs waited before running.
+
+    A job's wait is the time from its first logged change to its first row whose
+    status is exactly ``running``; jobs that never ran count in ``jobs`` only.  The day
+    is the calendar date of the first change, the site the job's own site (NULL is a
+    group).  Waits are found per job first, so the site-day aggregation works on one
+    row per job and combines partially even for the busiest site.
+    """
+    per_job = history.groupBy("job_id").agg(
+        F.min("status_ts").alias("_first"),
+        F.min(F.when(F.col("status") == F.lit(running), F.col("status_ts"))).alias("_running"),
+    )
+    placed = per_job.join(jobs.select("job_id", "site"), "job_id", "inner")
+    wait = hours_between("_first", "_running")
+    return (
+        placed.select("site", F.to_date("_first").alias("status_date"), wait.alias("_wait"))
+        .groupBy("site", "status_date")
+        .agg(
+            F.count(F.lit(1)).alias("jobs"),
+            F.count("_wait").alias("jobs_running"),
+            F.sum("_wait").alias("total_wait_hours"),
+            F.avg("_wait").alias("mean_wait_hours"),
+            F.max("_wait").alias("max_wait_hours"),
+        )
+    )
+
+
 def _slowest_order() -> list[Column]:
     return [
         F.col("duration_hours").desc_nulls_last(),
@@ -557,3 +585,23 @@ SELECT row_number() OVER (ORDER BY job_id ASC, {TIMELINE_ORDER_SQL}, end_ts ASC)
 FROM timeline
 """
 )
+
+SITE_QUEUE_WAIT_DAILY_SQL = """
+WITH h AS (
+    SELECT l.job_id, l.status_ts, l.status FROM job_status_log l JOIN archived_jobs j USING (job_id)
+    WHERE l.status_ts IS NOT NULL AND l.status IS NOT NULL
+),
+per_job AS (
+    SELECT job_id, min(status_ts) AS first_ts,
+           min(status_ts) FILTER (WHERE status = 'running') AS running_ts
+    FROM h GROUP BY job_id
+),
+w AS (
+    SELECT j.site, CAST(p.first_ts AS DATE) AS status_date,
+           CAST(epoch_us(p.running_ts) - epoch_us(p.first_ts) AS DOUBLE) / CAST(3600000000 AS DOUBLE) AS wait
+    FROM per_job p JOIN archived_jobs j USING (job_id)
+)
+SELECT site, status_date, count(*) AS jobs, count(wait) AS jobs_running, sum(wait) AS total_wait_hours,
+       avg(wait) AS mean_wait_hours, max(wait) AS max_wait_hours
+FROM w GROUP BY site, status_date
+"""

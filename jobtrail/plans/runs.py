@@ -111,6 +111,15 @@ def task_failure_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.task_failure_overview(_jobs(spark, data_dir))
 
 
+def job_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overview.job_retry_outcomes(_jobs(spark, data_dir))
+
+
+def site_queue_wait_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    jobs = _jobs(spark, data_dir)
+    return timeline.site_queue_wait_daily(history.job_history(_log(spark, data_dir), jobs), jobs)
+
+
 def failed_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.failed_job_history(_log(spark, data_dir), _jobs(spark, data_dir))
 

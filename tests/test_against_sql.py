@@ -15,7 +15,8 @@ RENAMED = {"failure_report": "FAILED_TIMELINE_SQL"}
 
 JOBS = [
     "load_status_log", "load_archived_jobs", "load_production_tasks", "task_jobs", "flag_scouts",
-    "error_signature", "error_signature_counts", "task_failure_overview", "failed_job_history",
+    "error_signature", "error_signature_counts", "task_failure_overview", "job_retry_outcomes",
+    "site_queue_wait_daily", "failed_job_history",
     "job_history", "job_timeline", "status_durations", "status_paths", "status_levels",
     "last_status_before_failure", "penultimate_status", "pre_failure_status_counts",
     "time_in_status_by_task", "site_status_hours", "status_transition_counts", "job_lifetimes",

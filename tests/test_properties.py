@@ -7,10 +7,9 @@ import os
 import tempfile
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
-from jobtrail.operators import clustering, profile, sites, timeline
+from jobtrail.operators import clustering, sites, timeline
 from jobtrail.plans import runs
 from jobtrail.sources import readers
 from jobtrail.sources.schemas import JOBS_TABLE, STATUS_LOG_SCHEMA, STATUS_LOG_TABLE
