@@ -170,3 +170,23 @@ def test_site_counts_never_pair_every_task_with_every_job(spark, small_dir):
     plan = _plan(runs.site_efficiency(spark, small_dir))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "EvalPython" not in plan
+
+
+def test_cohort_strings_round_trip_to_the_exploration_rows(spark, small_dir):
+    exploration = runs.task_exploration(spark, small_dir)
+    strings = runs.cohort_string_export(spark, small_dir)
+    names = [c for c in exploration.columns if c != "cohort"]
+    typed = strings.select(
+        "cohort",
+        *[F.col("data")[i].cast(exploration.schema[n].dataType).alias(n) for i, n in enumerate(names)],
+    )
+    assert _rows(typed) == _rows(exploration)
+
+
+def test_representative_jobs_are_the_centres_jobs(spark, small_dir):
+    tl = runs.job_timeline(spark, small_dir)
+    result = clustering.kmodes_clusters(tl, k=10, n_init=1, seed=2)
+    chosen = {c[0] for c in result.centres}
+    got = clustering.representative_jobs(tl, result.centres)
+    assert {r["job_id"] for r in got.select("job_id").distinct().collect()} == chosen
+    assert got.count() == tl.where(F.col("job_id").isin(list(chosen))).count()
