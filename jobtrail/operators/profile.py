@@ -91,25 +91,31 @@ def group_sizes(df: DataFrame, group_col: str = "status", within: str | None = N
     )
 
 
-def _exact_medians(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact median of ``value`` per ``keys``: the middle value, or the mean of the two.
+def _stats_with_exact_median(long: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """``aggs`` per ``keys`` plus the exact median: the middle value, or the mean of the two.
 
-    Rows are numbered in (keys, value) order across the cluster; a group's middle rows
-    are found from its first position and its size, so no group is gathered in one task.
+    Rows are numbered in (keys, value) order across the cluster and written once to the
+    checkpoint folder; the statistics and a group's first position come from that copy,
+    and the middle rows are found from the first position and the group size, so no
+    group is gathered in one task and the input is computed only once.
     """
     numbered = with_global_position(
         long.select(*keys, "value"), [*[F.col(k).asc_nulls_first() for k in keys], F.col("value").asc()]
     )
-    spans = numbered.groupBy(*keys).agg(
-        F.min("position").alias("_first"), F.count(F.lit(1)).alias("_n")
-    ).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first", "_n")
-    lower = F.col("_first") + F.floor((F.col("_n") - 1) / 2)
-    upper = F.col("_first") + F.floor(F.col("_n") / 2)
+    stats = numbered.groupBy(*keys).agg(*aggs, F.min("position").alias("_first"))
+    spans = stats.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first", "rows")
+    lower = F.col("_first") + F.floor((F.col("rows") - 1) / 2)
+    upper = F.col("_first") + F.floor(F.col("rows") / 2)
     cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    middle = numbered.join(spans, cond, "inner").where(
-        (F.col("position") == lower) | (F.col("position") == upper)
+    middle = (
+        numbered.join(spans, cond, "inner")
+        .where((F.col("position") == lower) | (F.col("position") == upper))
+        .groupBy(*keys)
+        .agg(F.avg("value").alias("median_value"))
+        .select(*[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)], "median_value")
     )
-    return middle.groupBy(*keys).agg(F.avg("value").alias("median_value"))
+    back = [F.col(k).eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
+    return stats.join(middle, back, "left").drop("_first", *[f"_m{i}" for i in range(len(keys))])
 
 
 def group_numeric_stats(
@@ -146,12 +152,7 @@ def group_numeric_stats(
             *aggs, F.percentile_approx("value", 0.5, accuracy).alias("median_value")
         )
     else:
-        stats = long.groupBy(*keys).agg(*aggs)
-        medians = _exact_medians(long, keys).select(
-            *[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)], "median_value"
-        )
-        cond = [F.col(k).eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
-        stats = stats.join(medians, cond, "left")
+        stats = _stats_with_exact_median(long, keys, aggs)
     return stats.select(
         *keys, "rows", "min_value", "mean_value", "max_value", "median_value", "stddev_value"
     )
