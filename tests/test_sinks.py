@@ -105,3 +105,18 @@ def test_closed_cohort_is_optional(spark):
     assert sorted(r["cohort"] for r in reports.assign_cohorts(df).collect()) == ["failed", "scouts"]
     with_closed = reports.assign_cohorts(df, include_closed=True)
     assert sorted(r["cohort"] for r in with_closed.collect()) == ["closed", "failed", "scouts"]
+
+
+def test_failure_report_with_nothing_selected_writes_headers_only(spark, small_dir):
+    from jobtrail.sources import readers
+
+    out = _folder()
+    rows = reports.failure_report(
+        readers.status_log_from_dir(spark, small_dir), readers.jobs_from_dir(spark, small_dir), out, task_ids=[-1]
+    )
+    assert rows.count() == 0
+    for part in ["all", "pre_failed", "slowest"]:
+        files = glob.glob(f"{out}/{part}/*.csv")
+        text = "".join(open(f).read() for f in files)
+        lines = text.splitlines()
+        assert len(lines) == 1 and "job_id,task_id,status_ts" in lines[0]
