@@ -22,7 +22,11 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's place in its par
 
 
 def _partition_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    try:
+        return int(configured)
+    except (TypeError, ValueError):
+        return df.sparkSession.sparkContext.defaultParallelism
 
 
 def with_global_position(

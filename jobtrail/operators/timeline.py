@@ -74,27 +74,29 @@ def with_timeline(history: DataFrame) -> DataFrame:
 
     * A status lasts until the job's next row; the last row ends at its own start,
       so its duration is 0.  Repeated statuses stay separate rows.
-    * The path is the job's distinct statuses in order of first appearance; it is
-      computed on the job's first row only and then spread over the job, so the
-      de-duplication runs once per job.
+    * The path is the job's distinct statuses in order of first appearance, collected
+      from each status's first row, so it never holds more than the distinct statuses.
     * The level is the 0-based position of the row's status in the path.
     * ``_rn`` (1-based place in the job) and ``_cnt`` (rows of the job) stay attached
       so later steps can pick a job's last or second-to-last row without sorting again.
 
-    All window layers share one partitioning and ordering, so Spark plans one
-    exchange and one sort for all of them.
+    All window layers share the partitioning by job, so Spark plans one exchange; the
+    first-row flag needs one extra sort inside each partition.
     """
     w = job_window()
     whole = _whole_job(w)
+    # A status's first row in its job, from a window on (job_id, status): the rows are
+    # already hash-partitioned by job, so this needs a sort but no shuffle.  Collecting
+    # only first rows keeps each row's copy of the path as short as the path itself,
+    # even for a job that logs hundreds of rows.
+    first_of_status = Window.partitionBy("job_id", "status").orderBy(*timeline_order())
     staged = (
-        history.withColumn("_rn", F.row_number().over(w))
+        history.withColumn("_first", F.row_number().over(first_of_status) == 1)
+        .withColumn("_rn", F.row_number().over(w))
         .withColumn("end_ts", F.coalesce(F.lead("status_ts").over(w), F.col("status_ts")))
         .withColumn("_cnt", F.count(F.lit(1)).over(whole))
-        .withColumn("_all", F.collect_list("status").over(whole))
-        .withColumn("_path_first", F.when(F.col("_rn") == 1, F.array_distinct("_all")))
-        .drop("_all")
-        .withColumn("path", F.first("_path_first", ignorenulls=True).over(whole))
-        .drop("_path_first")
+        .withColumn("path", F.collect_list(F.when(F.col("_first"), F.col("status"))).over(whole))
+        .drop("_first")
     )
     return (
         staged.withColumn("start_ts", F.col("status_ts"))
