@@ -1,9 +1,10 @@
 """Job timelines: time in each status, the path of distinct statuses and each row's level.
 
 A job's rows are ordered by (status_ts, status, host, site), ascending with NULLs first.
-Every per-job quantity comes from one window specification partitioned by ``job_id``,
-so the whole timeline costs a single shuffle on ``job_id`` (usually the one the join
-already made) and a single sort.  Aggregates that follow group on keys that include
+Every per-job quantity comes from windows partitioned by ``job_id`` (or by ``job_id``
+and status, which the same partitioning satisfies), so the whole timeline costs a
+single shuffle on ``job_id`` (usually the one the join already made) and sorts inside
+partitions.  Aggregates that follow group on keys that include
 ``job_id`` first, which reuses that partitioning, and only then on task-level keys,
 where Spark's partial aggregation absorbs hot tasks and sites.
 """
