@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtrail.functions.columns import hours_between, path_label
+from jobtrail.functions.columns import MICROS_PER_HOUR, hours_between, micros_between, path_label
 from jobtrail.operators.history import history_with_labels, job_history
 
 ORDER_KEYS = ["status_ts", "status", "host", "site"]
@@ -242,11 +242,24 @@ def penultimate_status(timeline: DataFrame) -> DataFrame:
     return _as_pre_failed(picked)
 
 
+def exact_hours(micros: Column) -> Column:
+    """Summed whole microseconds as hours, converted once.
+
+    Totals are summed as integers, so they do not depend on the order in which
+    partitions are combined, and lose no precision however many rows they add up.
+    """
+    return micros.cast("double") / F.lit(float(MICROS_PER_HOUR))
+
+
+def _micros_in_status() -> Column:
+    return micros_between("start_ts", "end_ts")
+
+
 def pre_failure_status_counts(pre_failed: DataFrame) -> DataFrame:
     """Per task and pre-failure status: failed jobs, total and longest time in it."""
     return pre_failed.groupBy("task_id", "pre_failed").agg(
         F.count(F.lit(1)).alias("failed_jobs"),
-        F.sum("duration_hours").alias("total_hours"),
+        exact_hours(F.sum(_micros_in_status())).alias("total_hours"),
         F.max("duration_hours").alias("max_hours"),
     )
 
@@ -273,25 +286,26 @@ def job_lifetimes(timeline: DataFrame) -> DataFrame:
     )
 
 
-def rows_and_jobs_per_group(rows: DataFrame, keys: list[str], value: str | None) -> DataFrame:
-    """Rows, distinct jobs, total and maximum of ``value`` per ``keys``.
+def rows_and_jobs_per_group(rows: DataFrame, keys: list[str], with_hours: bool) -> DataFrame:
+    """Rows, distinct jobs and (``with_hours``) total and longest time in status per ``keys``.
 
     Rows are first summed per job (the data is already partitioned by job), then per
-    key, so the distinct-job count needs no separate distinct aggregation.
+    key, so the distinct-job count needs no separate distinct aggregation.  Time is
+    summed in whole microseconds and turned into hours at the end.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    if value is not None:
-        aggs += [F.sum(value).alias("_sum"), F.max(value).alias("_max")]
+    if with_hours:
+        aggs += [F.sum(_micros_in_status()).alias("_micros"), F.max("duration_hours").alias("_max")]
     per_job = rows.groupBy("job_id", *keys).agg(*aggs)
     out = [F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("jobs")]
-    if value is not None:
-        out += [F.sum("_sum").alias("total_hours"), F.max("_max").alias("max_hours")]
+    if with_hours:
+        out += [exact_hours(F.sum("_micros")).alias("total_hours"), F.max("_max").alias("max_hours")]
     return per_job.groupBy(*keys).agg(*out)
 
 
 def time_in_status_by_task(timeline: DataFrame) -> DataFrame:
     """Hours each task's jobs spent per status, with row and job counts."""
-    g = rows_and_jobs_per_group(timeline, ["task_id", "status"], "duration_hours")
+    g = rows_and_jobs_per_group(timeline, ["task_id", "status"], True)
     return g.select(
         "task_id",
         "status",
@@ -305,20 +319,20 @@ def time_in_status_by_task(timeline: DataFrame) -> DataFrame:
 
 def site_status_hours(timeline: DataFrame) -> DataFrame:
     """Per log site, status and outcome: rows, jobs and hours spent (NULL site is a group)."""
-    g = rows_and_jobs_per_group(timeline, ["site", "status", "final_status"], "duration_hours")
+    g = rows_and_jobs_per_group(timeline, ["site", "status", "final_status"], True)
     return g.select("site", "status", "final_status", "rows", "jobs", "total_hours", "max_hours")
 
 
 def status_transition_counts(timeline: DataFrame) -> DataFrame:
     """Per task, how often jobs moved from one status to the next (NULL after the last)."""
     with_next = timeline.withColumn("next_status", F.lead("status").over(job_window()))
-    g = rows_and_jobs_per_group(with_next, ["task_id", "status", "next_status"], None)
+    g = rows_and_jobs_per_group(with_next, ["task_id", "status", "next_status"], False)
     return g.select("task_id", "status", "next_status", F.col("rows").alias("transitions"), "jobs")
 
 
 def sequence_groups(timeline: DataFrame) -> DataFrame:
     """Catalogue of distinct status paths per task with a stable id and job/row counts."""
-    g = rows_and_jobs_per_group(timeline, ["task_id", "sequence"], None)
+    g = rows_and_jobs_per_group(timeline, ["task_id", "sequence"], False)
     return g.select(
         "task_id",
         "sequence",
@@ -342,18 +356,26 @@ def site_queue_wait_daily(history: DataFrame, jobs: DataFrame, running: str = "r
         F.min(F.when(F.col("status") == F.lit(running), F.col("status_ts"))).alias("_running"),
     )
     placed = per_job.join(jobs.select("job_id", "site"), "job_id", "inner")
-    wait = hours_between("_first", "_running")
-    return (
+    wait = micros_between("_first", "_running")
+    counts = (
         placed.select("site", F.to_date("_first").alias("status_date"), wait.alias("_wait"))
         .groupBy("site", "status_date")
         .agg(
             F.count(F.lit(1)).alias("jobs"),
             F.count("_wait").alias("jobs_running"),
-            F.sum("_wait").alias("total_wait_hours"),
-            F.avg("_wait").alias("mean_wait_hours"),
-            F.max("_wait").alias("max_wait_hours"),
+            F.sum("_wait").alias("_total"),
+            F.max("_wait").alias("_max"),
         )
     )
+    return counts.select(
+        "site",
+        "status_date",
+        "jobs",
+        "jobs_running",
+        exact_hours(F.col("_total")).alias("total_wait_hours"),
+        (exact_hours(F.col("_total")) / F.col("jobs_running")).alias("mean_wait_hours"),
+        exact_hours(F.col("_max")).alias("max_wait_hours"),
+    )
 
 
 def _slowest_order() -> list[Column]:
@@ -404,6 +426,9 @@ def status_duration_quantiles_approx(timeline: DataFrame, accuracy: int = 10000)
 
 
 # Reference SQL (DuckDB dialect) over the tables job_status_log and archived_jobs.
+
+# Time in status summed in whole microseconds, then turned into hours.
+TOTAL_HOURS_SQL = "CAST(sum(epoch_us(end_ts) - epoch_us(start_ts)) AS DOUBLE) / 3600000000.0"
 # Tests compare the operators above with these statements.
 
 TIMELINE_ORDER_SQL = (
@@ -510,7 +535,7 @@ PENULTIMATE_STATUS_SQL = over_timeline(
 
 PRE_FAILURE_STATUS_COUNTS_SQL = f"""
 WITH pre AS ({LAST_STATUS_BEFORE_FAILURE_SQL})
-SELECT task_id, pre_failed, count(*) AS failed_jobs, sum(duration_hours) AS total_hours,
+SELECT task_id, pre_failed, count(*) AS failed_jobs, {TOTAL_HOURS_SQL} AS total_hours,
        max(duration_hours) AS max_hours
 FROM pre GROUP BY task_id, pre_failed
 """
@@ -526,18 +551,18 @@ FROM timeline GROUP BY job_id, task_id, final_status
 )
 
 TIME_IN_STATUS_BY_TASK_SQL = over_timeline(
-    """
+    f"""
 SELECT task_id, status, count(*) AS rows, count(DISTINCT job_id) AS jobs,
-       sum(duration_hours) AS total_hours, sum(duration_hours) / count(*) AS mean_hours,
+       {TOTAL_HOURS_SQL} AS total_hours, {TOTAL_HOURS_SQL} / count(*) AS mean_hours,
        max(duration_hours) AS max_hours
 FROM timeline GROUP BY task_id, status
 """
 )
 
 SITE_STATUS_HOURS_SQL = over_timeline(
-    """
+    f"""
 SELECT site, status, final_status, count(*) AS rows, count(DISTINCT job_id) AS jobs,
-       sum(duration_hours) AS total_hours, max(duration_hours) AS max_hours
+       {TOTAL_HOURS_SQL} AS total_hours, max(duration_hours) AS max_hours
 FROM timeline GROUP BY site, status, final_status
 """
 )
@@ -601,10 +626,12 @@ per_job AS (
 ),
 w AS (
     SELECT j.site, CAST(p.first_ts AS DATE) AS status_date,
-           CAST(epoch_us(p.running_ts) - epoch_us(p.first_ts) AS DOUBLE) / CAST(3600000000 AS DOUBLE) AS wait
+           epoch_us(p.running_ts) - epoch_us(p.first_ts) AS wait
     FROM per_job p JOIN archived_jobs j USING (job_id)
 )
-SELECT site, status_date, count(*) AS jobs, count(wait) AS jobs_running, sum(wait) AS total_wait_hours,
-       avg(wait) AS mean_wait_hours, max(wait) AS max_wait_hours
+SELECT site, status_date, count(*) AS jobs, count(wait) AS jobs_running,
+       CAST(sum(wait) AS DOUBLE) / 3600000000.0 AS total_wait_hours,
+       CAST(sum(wait) AS DOUBLE) / 3600000000.0 / count(wait) AS mean_wait_hours,
+       CAST(max(wait) AS DOUBLE) / 3600000000.0 AS max_wait_hours
 FROM w GROUP BY site, status_date
 """

@@ -107,7 +107,7 @@ def sequence_files_export(
     path = f"{out_dir}/sequences"
     sinks.write_by_sequence(report, sequence_groups(report), path)
     back = sinks.read_csv(report.sparkSession, path, REPORT_SCHEMA)
-    listed = rows_and_jobs_per_group(back, ["task_id", "sequence"], None)
+    listed = rows_and_jobs_per_group(back, ["task_id", "sequence"], False)
     return listed.select("task_id", "sequence", "jobs", "rows")
 
 
