@@ -190,3 +190,41 @@ def test_representative_jobs_are_the_centres_jobs(spark, small_dir):
     got = clustering.representative_jobs(tl, result.centres)
     assert {r["job_id"] for r in got.select("job_id").distinct().collect()} == chosen
     assert got.count() == tl.where(F.col("job_id").isin(list(chosen))).count()
+
+
+def _split_jobs(df, folder: str, parts: int, first: int, last: int) -> None:
+    placed = df.withColumn("_p", F.pmod(F.xxhash64("job_id"), F.lit(parts)))
+    for p in range(first, last):
+        placed.where(F.col("_p") == p).drop("_p").write.mode("append").parquet(folder)
+
+
+def test_site_day_stream_resumes_without_counting_twice(spark, small_dir):
+    from jobtrail.sources.schemas import JOBS_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="jobtrail-site-stream-")
+    source = os.path.join(root, "arrivals")
+    jobs = spark.read.schema(JOBS_SCHEMA).parquet(readers.table_path(small_dir, JOBS_TABLE))
+    store, checkpoint = os.path.join(root, "store"), os.path.join(root, "checkpoint")
+    _split_jobs(jobs, source, 3, 0, 1)
+    incremental.stream_site_daily_outcomes(spark, source, store, checkpoint)
+    _split_jobs(jobs, source, 3, 1, 3)
+    current = incremental.stream_site_daily_outcomes(spark, source, store, checkpoint)
+    assert _rows(current) == _rows(runs.site_daily_outcomes_global(spark, small_dir))
+
+
+def test_pre_failure_stream_from_two_sources_equals_batch(spark, small_dir):
+    from jobtrail.sources.schemas import JOBS_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="jobtrail-pre-stream-")
+    log_source, jobs_source = os.path.join(root, "log"), os.path.join(root, "jobs")
+    log = spark.read.schema(STATUS_LOG_SCHEMA).parquet(readers.table_path(small_dir, STATUS_LOG_TABLE))
+    jobs = spark.read.schema(JOBS_SCHEMA).parquet(readers.table_path(small_dir, JOBS_TABLE))
+    store, checkpoint = os.path.join(root, "store"), os.path.join(root, "checkpoint")
+    # The archive rows arrive before the log rows of the same jobs, and the other way round.
+    _split(log, log_source, 2, 0, 1)
+    _split_jobs(jobs, jobs_source, 2, 1, 2)
+    incremental.stream_last_status_before_failure(spark, log_source, jobs_source, store, checkpoint)
+    _split(log, log_source, 2, 1, 2)
+    _split_jobs(jobs, jobs_source, 2, 0, 1)
+    current = incremental.stream_last_status_before_failure(spark, log_source, jobs_source, store, checkpoint)
+    assert _rows(current) == _rows(runs.last_status_before_failure(spark, small_dir))
