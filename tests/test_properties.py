@@ -122,6 +122,8 @@ def test_kmodes_reaches_a_fixed_point_independent_of_partitioning(spark, small_d
         assert (row["cluster"], row["mismatches"]) == (best, counts[best])
     again = clustering.kmodes_clusters(tl.repartition(5), k=20, n_init=2, seed=3)
     assert again.centres == result.centres
+    for costs in result.costs_by_run.values():
+        assert all(later <= earlier for earlier, later in zip(costs, costs[1:]))
 
 
 def _split(df, folder: str, parts: int, first: int, last: int) -> None:
