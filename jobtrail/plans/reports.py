@@ -69,7 +69,6 @@ RECORD_SCHEMA = StructType([f for f in REPORT_SCHEMA.fields if f.name != "task_i
 
 EFFICIENCY_COLUMNS = ["jobs_finished", "jobs_failed", "site_efficiency"]
 EXPLORATION_COLUMNS = ["cohort", *TIMELINE_COLUMNS, *EFFICIENCY_COLUMNS]
-COHORTS = ["scouts", "finished", "failed", "pre_failed"]
 
 
 def failure_report(

@@ -168,7 +168,6 @@ SEARCH_ROWS_SQL = TL(
     f"SELECT * FROM timeline WHERE {_term_sql('northbridge')} AND {_term_sql('failed')}"
 )
 
-_ORDER_KEY_SQL = "(job_id, status_ts, status, host, site, end_ts)"
 
 _DOMAIN_SQL = """
 firsts AS (
