@@ -139,9 +139,9 @@ def test_status_durations_stream_resumes_and_equals_batch(spark, small_dir):
     jobs_path = readers.table_path(small_dir, JOBS_TABLE)
     store, checkpoint = os.path.join(root, "store"), os.path.join(root, "checkpoint")
     _split(log, source, 4, 0, 2)
-    incremental.stream_status_durations(spark, source, jobs_path, store, checkpoint)
+    incremental.stream_status_durations(spark, source, jobs_path, store, checkpoint, compact_every=2)
     _split(log, source, 4, 2, 4)
-    current = incremental.stream_status_durations(spark, source, jobs_path, store, checkpoint)
+    current = incremental.stream_status_durations(spark, source, jobs_path, store, checkpoint, compact_every=2)
     assert _rows(current) == _rows(runs.status_durations(spark, small_dir))
 
 
@@ -152,9 +152,12 @@ def test_timeline_store_is_idempotent_and_order_free(spark, small_dir):
     part = F.pmod(F.xxhash64("job_id"), F.lit(3))
     store.apply_batch(0, None, jobs.where(part == 2))
     store.apply_batch(1, log.where(part != 0), jobs.where(part != 2))
+    store.compact()
     store.apply_batch(2, log.where(part == 0), None)
     store.apply_batch(1, log.where(part != 0), jobs.where(part != 2))
     assert _rows(store.current()) == _rows(runs.job_timeline(spark, small_dir))
+    store.compact()
+    assert _rows(store.current()) == _rows(runs.job_timeline(spark, small_dir))
 
 
 def _plan(df) -> str:
