@@ -378,6 +378,58 @@ def site_queue_wait_daily(history: DataFrame, jobs: DataFrame, running: str = "r
     )
 
 
+def status_coverage_by_task(timeline: DataFrame) -> DataFrame:
+    """Per task and status: hours during which at least one of its jobs was in it.
+
+    covered_hours is the length of the union of the task's [start_ts, end_ts) rows with
+    that status; span_hours runs from the task's first to its last logged change, and
+    coverage_share = covered_hours / span_hours (NULL for a zero span).  Where the
+    per-status sums of time_in_status_by_task add up overlapping jobs, this shows for
+    how much of the task's wall-clock time a status held it up.
+
+    Intervals are cut at midnight, so the union is merged per task, status and day: a
+    sort by start with a running maximum of earlier ends.  A task holding a large share
+    of all rows is spread over its days instead of one window partition.  Lengths are
+    summed in whole microseconds.
+    """
+    rows = timeline.where(F.col("end_ts") > F.col("start_ts")).select(
+        "task_id", "status", "start_ts", "end_ts"
+    )
+    first_day = F.to_date("start_ts")
+    last_day = F.to_date(F.col("end_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    pieces = rows.withColumn("_day", F.explode(F.sequence(first_day, last_day))).select(
+        "task_id",
+        "status",
+        "_day",
+        F.greatest(F.col("start_ts"), F.col("_day").cast("timestamp_ntz")).alias("_s"),
+        F.least(F.col("end_ts"), F.date_add("_day", 1).cast("timestamp_ntz")).alias("_e"),
+    )
+    by_start = Window.partitionBy("task_id", "status", "_day").orderBy("_s", "_e")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    flagged = pieces.withColumn("_reach", F.max("_e").over(earlier)).withColumn(
+        "_new", F.when(F.col("_reach").isNull() | (F.col("_s") > F.col("_reach")), 1).otherwise(0)
+    )
+    segments = flagged.withColumn("_seg", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = segments.groupBy("task_id", "status", "_day", "_seg").agg(
+        micros_between(F.min("_s"), F.max("_e")).alias("_len")
+    )
+    covered = merged.groupBy("task_id", "status").agg(F.sum("_len").alias("_covered"))
+    span = timeline.groupBy("task_id").agg(micros_between(F.min("status_ts"), F.max("status_ts")).alias("_span"))
+    statuses = timeline.select("task_id", "status").distinct()
+    out = statuses.join(covered, ["task_id", "status"], "left").join(span, "task_id", "inner")
+    covered_hours = exact_hours(F.coalesce(F.col("_covered"), F.lit(0)))
+    span_hours = exact_hours(F.col("_span"))
+    return out.select(
+        "task_id",
+        "status",
+        covered_hours.alias("covered_hours"),
+        span_hours.alias("span_hours"),
+        F.try_divide(F.coalesce(F.col("_covered"), F.lit(0)).cast("double"), F.col("_span").cast("double")).alias(
+            "coverage_share"
+        ),
+    )
+
+
 def _slowest_order() -> list[Column]:
     return [
         F.col("duration_hours").desc_nulls_last(),
@@ -635,3 +687,33 @@ SELECT site, status_date, count(*) AS jobs, count(wait) AS jobs_running,
        CAST(max(wait) AS DOUBLE) / 3600000000.0 AS max_wait_hours
 FROM w GROUP BY site, status_date
 """
+
+STATUS_COVERAGE_BY_TASK_SQL = over_timeline(
+    """
+, iv AS (
+    SELECT task_id, status, start_ts AS s, end_ts AS e FROM timeline WHERE end_ts > start_ts
+),
+reach AS (
+    SELECT *, max(e) OVER (PARTITION BY task_id, status ORDER BY s, e
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS r
+    FROM iv
+),
+seg AS (
+    SELECT *, sum(CASE WHEN r IS NULL OR s > r THEN 1 ELSE 0 END)
+              OVER (PARTITION BY task_id, status ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS g
+    FROM reach
+),
+merged AS (
+    SELECT task_id, status, epoch_us(max(e)) - epoch_us(min(s)) AS len FROM seg GROUP BY task_id, status, g
+),
+covered AS (SELECT task_id, status, sum(len) AS covered FROM merged GROUP BY task_id, status),
+span AS (SELECT task_id, epoch_us(max(status_ts)) - epoch_us(min(status_ts)) AS span FROM timeline GROUP BY task_id),
+statuses AS (SELECT DISTINCT task_id, status FROM timeline)
+SELECT st.task_id, st.status,
+       CAST(coalesce(c.covered, 0) AS DOUBLE) / 3600000000.0 AS covered_hours,
+       CAST(sp.span AS DOUBLE) / 3600000000.0 AS span_hours,
+       CASE WHEN sp.span = 0 THEN NULL
+            ELSE CAST(coalesce(c.covered, 0) AS DOUBLE) / CAST(sp.span AS DOUBLE) END AS coverage_share
+FROM statuses st JOIN span sp USING (task_id) LEFT JOIN covered c USING (task_id, status)
+"""
+).replace(")\n, iv AS", "), iv AS", 1)

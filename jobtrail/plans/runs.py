@@ -167,6 +167,10 @@ def time_in_status_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.time_in_status_by_task(_timeline(spark, data_dir))
 
 
+def status_coverage_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.status_coverage_by_task(_timeline(spark, data_dir))
+
+
 def site_status_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.site_status_hours(_timeline(spark, data_dir))
 

@@ -280,3 +280,20 @@ def test_kmodes_recovers_two_clean_groups(spark):
     assert result.cost == 0
     assert sorted(result.centres) == [("a", "x"), ("b", "y")]
     assert result.assignments.where("mismatches > 0").count() == 0
+
+
+def test_status_coverage_merges_overlaps_across_midnight(spark):
+    evening = datetime(2026, 3, 10, 22, 0)
+    log = log_frame(
+        spark,
+        [
+            (1, evening, "running", "X", "h"),
+            (1, at(4, evening), "failed", "X", "h"),
+            (2, at(3, evening), "running", "X", "h"),
+            (2, at(5, evening), "failed", "X", "h"),
+        ],
+    )
+    jobs = jobs_frame(spark, [job_row(1), job_row(2)])
+    got = {r["status"]: r for r in timeline.status_coverage_by_task(timeline.job_timeline(log, jobs)).collect()}
+    assert got["running"]["covered_hours"] == 5.0 and got["running"]["coverage_share"] == 1.0
+    assert got["failed"]["covered_hours"] == 0.0 and got["failed"]["span_hours"] == 5.0
