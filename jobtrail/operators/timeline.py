@@ -430,6 +430,24 @@ def status_coverage_by_task(timeline: DataFrame) -> DataFrame:
     )
 
 
+def host_failure_hotspots(failed_rows: DataFrame) -> DataFrame:
+    """Per modification host and day: failed jobs whose first 'failed' row it logged.
+
+    ``failed_rows`` are timeline rows of failed jobs that still carry their place in
+    the job (``_rn``).  Each job's first row with status exactly 'failed' is picked by
+    a per-job ``min_by`` (a two-phase aggregate), then jobs are counted per host and
+    calendar day of that row; a NULL host is a group of its own.
+    """
+    first = (
+        failed_rows.where(F.col("status") == F.lit("failed"))
+        .groupBy("job_id")
+        .agg(F.min_by(F.struct("host", "status_ts"), "_rn").alias("_f"))
+    )
+    return first.groupBy(F.col("_f.host").alias("host"), F.to_date("_f.status_ts").alias("status_date")).agg(
+        F.count(F.lit(1)).alias("failed_jobs")
+    )
+
+
 def _slowest_order() -> list[Column]:
     return [
         F.col("duration_hours").desc_nulls_last(),
@@ -717,3 +735,15 @@ SELECT st.task_id, st.status,
 FROM statuses st JOIN span sp USING (task_id) LEFT JOIN covered c USING (task_id, status)
 """
 ).replace(")\n, iv AS", "), iv AS", 1)
+
+HOST_FAILURE_HOTSPOTS_SQL = over_timeline(
+    f"""
+, firsts AS (
+    SELECT job_id, host, status_ts,
+           row_number() OVER (PARTITION BY job_id ORDER BY {TIMELINE_ORDER_SQL}, end_ts) AS k
+    FROM timeline WHERE final_status = 'failed' AND status = 'failed'
+)
+SELECT host, CAST(status_ts AS DATE) AS status_date, count(*) AS failed_jobs
+FROM firsts WHERE k = 1 GROUP BY ALL
+"""
+).replace(")\n, firsts AS", "), firsts AS", 1)

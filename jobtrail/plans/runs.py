@@ -159,6 +159,10 @@ def penultimate_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.penultimate_status(_failed_rows(spark, data_dir))
 
 
+def host_failure_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.host_failure_hotspots(_failed_rows(spark, data_dir))
+
+
 def pre_failure_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.pre_failure_status_counts(last_status_before_failure(spark, data_dir))
 

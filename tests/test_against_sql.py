@@ -19,7 +19,7 @@ JOBS = [
     "site_queue_wait_daily", "failed_job_history",
     "job_history", "job_timeline", "status_durations", "status_paths", "status_levels",
     "last_status_before_failure", "penultimate_status", "pre_failure_status_counts",
-    "time_in_status_by_task", "site_status_hours", "status_coverage_by_task", "status_transition_counts", "job_lifetimes",
+    "time_in_status_by_task", "site_status_hours", "status_coverage_by_task", "host_failure_hotspots", "status_transition_counts", "job_lifetimes",
     "sequence_groups", "slowest_statuses", "slowest_statuses_overall", "ordered_timeline",
     "sorted_page", "completed_user_tasks", "task_durations", "slowest_user_tasks",
     "slowest_tasks_failure_drilldown", "slowest_tasks_time_in_status", "task_time_range", "task_sites", "site_jobs_in_task_window",
