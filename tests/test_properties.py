@@ -233,3 +233,14 @@ def test_pre_failure_stream_from_two_sources_equals_batch(spark, small_dir):
     _split_jobs(jobs, jobs_source, 2, 0, 1)
     current = incremental.stream_last_status_before_failure(spark, log_source, jobs_source, store, checkpoint)
     assert _rows(current) == _rows(runs.last_status_before_failure(spark, small_dir))
+
+
+def test_large_archive_joins_by_sort_merge_and_windows_reuse_its_partitioning(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(runs.job_timeline(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert plan.count("Exchange") == 2
