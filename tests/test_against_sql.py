@@ -49,3 +49,16 @@ def test_small_scale(spark, small_dir, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_odd_rows(spark, odd_dir, name):
     assert_same_rows(getattr(runs, name)(spark, odd_dir), statement(name), odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["site_efficiency", "task_exploration", "category_range_filter", "group_value_counts", "task_jobs"]
+)
+def test_without_broadcast_joins(spark, small_dir, name):
+    """Large inputs are joined by sort-merge; the answers must not change."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_same_rows(getattr(runs, name)(spark, small_dir), statement(name), small_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
