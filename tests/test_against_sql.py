@@ -62,3 +62,14 @@ def test_without_broadcast_joins(spark, small_dir, name):
         assert_same_rows(getattr(runs, name)(spark, small_dir), statement(name), small_dir)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+@pytest.mark.parametrize("name", ["ordered_timeline", "site_efficiency", "group_numeric_stats", "sorted_page"])
+def test_without_adaptive_execution(spark, small_dir, name):
+    """Plans must not depend on run-time re-planning for their answers."""
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert_same_rows(getattr(runs, name)(spark, small_dir), statement(name), small_dir)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
