@@ -73,3 +73,14 @@ def test_without_adaptive_execution(spark, small_dir, name):
         assert_same_rows(getattr(runs, name)(spark, small_dir), statement(name), small_dir)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+@pytest.mark.parametrize("name", ["ordered_timeline", "group_sizes", "category_domain"])
+def test_with_many_mostly_empty_partitions(spark, small_dir, name):
+    """Global positions add offsets over partitions, empty ones included."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "97")
+    try:
+        assert_same_rows(getattr(runs, name)(spark, small_dir), statement(name), small_dir)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
