@@ -7,6 +7,7 @@ from collections.abc import Iterable
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtrail.session import fresh_output_dir
 
@@ -28,6 +29,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 300_000) -> DataFrame:
+    """``df``, marked for a broadcast join if it has at most ``rows`` rows; beyond that, Spark shuffles.
+
+    For tables of short keys that were stored, so that counting them costs nothing.  Whole texts on
+    the other side of the join then stay where they are.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def word_hashes(texts: Iterable[str | None]) -> list[np.ndarray]:
     """64-bit hashes of each text's words, in order.
 

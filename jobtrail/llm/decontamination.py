@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtrail.llm.common import read_table, shingles, stored, word_hashes
+from jobtrail.llm.common import broadcast_if_small, read_table, shingles, stored, word_hashes
 
 SEED_WORDS = 3
 MIN_SCORE = 0.5
@@ -161,5 +161,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     md5 = F.md5(F.encode("text", "UTF-8"))
     leaked = find_leaks(docs.select(md5.alias("text_md5"), "text"), benchmark, "text_md5").select("text_md5").distinct()
+    leaked = broadcast_if_small(stored(leaked, "leaked-texts"))
     rows = docs.select(F.struct("*").alias("row"), md5.alias("text_md5"))
     return rows.join(leaked, "text_md5", "left_anti").select("row.*")

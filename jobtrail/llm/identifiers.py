@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.llm.common import read_table, stored
+from jobtrail.llm.common import broadcast_if_small, read_table, stored
 
 KINDS = ["email", "ip", "card", "phone", "secret"]  # the order in which spans are listed
 
@@ -210,6 +210,7 @@ def without_identifiers(docs: DataFrame) -> DataFrame:
     """
     found = find_identifiers(docs.select(F.md5(F.encode("text", "UTF-8")).alias("text_md5"), "text"), "text_md5")
     learned = found.where(F.size("learned") > 0).groupBy("text_md5").agg(F.first("learned").alias("learned"))
+    learned = broadcast_if_small(stored(learned, "learned-spans"))
 
     @F.pandas_udf("string")
     def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:

@@ -25,13 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtrail.llm.common import mixed, read_table, shingles, stored, word_hashes
+from jobtrail.llm.common import broadcast_if_small, mixed, read_table, shingles, stored, word_hashes
 from jobtrail.llm.components import connected_components
 
 SKETCH = 256
 RETAINED = 32  # the smallest values of a sketch, of which lists are made
 ROUTES = 12  # of these, the rarest lead to lists
 FREQUENT_SHARE = 1000  # a value is frequent if one class in so many retains it
+GLANCE = 64  # of a sketch, so much is compared at first
+LONG_LIST = 100  # members from which on a list's pairs are never written down before they are compared
 DEVIATIONS = 4.5  # an estimate may be off by so many standard deviations
 
 
@@ -65,7 +67,7 @@ def sketch_texts(docs: DataFrame, words: int) -> DataFrame:
 
 
 def routed(classes: DataFrame, similarity: float) -> DataFrame:
-    """The lists of each class: (value, node, typical), ``typical`` counting its frequent values."""
+    """The lists that each class enters: (node, n_shingles, typical, values), ``typical`` counting its frequent values."""
     n_classes = classes.count()
     values = classes.select(F.explode("smallest").alias("value"))
     counts = values.groupBy("value").agg(F.count("*").alias("n"))
@@ -84,46 +86,57 @@ def routed(classes: DataFrame, similarity: float) -> DataFrame:
                 n = np.where(known[place] == values, often[place], 0)
                 # A whole set needs no more lists than values that a similar set may lack, and one.
                 routes = ROUTES if size > RETAINED else int(size - np.ceil(similarity * size - 1e-9)) + 1
-                rows.append((node, int((n > 0).sum()), values[np.lexsort((values, n))][:routes]))
-            yield pd.DataFrame(rows, columns=["node", "typical", "values"])
+                rows.append((node, size, int((n > 0).sum()), values[np.lexsort((values, n))][:routes]))
+            yield pd.DataFrame(rows, columns=["node", "n_shingles", "typical", "values"])
 
-    lists = classes.select("node", "n_shingles", "smallest").mapInPandas(listed, "node long, typical int, values array<long>")
-    return lists.select(F.explode("values").alias("value"), "node", "typical", "values")
+    narrow = classes.select("node", "n_shingles", "smallest")
+    return narrow.mapInPandas(listed, "node long, n_shingles long, typical int, values array<long>")
 
 
-def may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether the sketches of two classes leave it possible that their sets are similar enough.
+def similar_sizes(a: str, b: str, percent: int) -> Column:
+    """Whether the numbers of shingles alone allow the similarity."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    return F.greatest(*sizes) * percent <= F.least(*sizes) * 100
 
-    ``a`` and ``b`` are the aliases of rows of ``classes``.  Of the ``SKETCH`` smallest values of the
+
+def may_be_similar(a: str, b: str, percent: int, size: int) -> Column:
+    """Whether sketches of ``size`` values leave it possible that two classes' sets are similar enough.
+
+    ``a`` and ``b`` are the aliases of rows with n_shingles and sketch.  Of the ``size`` smallest values of the
     union, a random sample of it, both sketches retain those that both sets have.  Sketches that hold
     whole sets show the intersection itself.
     """
     wanted, larger = percent / 100, F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-    sampled = wanted * SKETCH - DEVIATIONS * (wanted * (1 - wanted) * SKETCH) ** 0.5
+    sampled = wanted * size - DEVIATIONS * (wanted * (1 - wanted) * size) ** 0.5
     whole = wanted / (1 + wanted) * (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) - 0.5
-    fits = larger * percent <= F.least(f"{a}.n_shingles", f"{b}.n_shingles") * 100
     common = F.size(F.array_intersect(f"{a}.sketch", f"{b}.sketch"))
-    return fits & (common >= F.when(larger <= SKETCH, whole).otherwise(sampled))
+    return similar_sizes(a, b, percent) & (common >= F.when(larger <= size, whole).otherwise(sampled))
+
+
+def glanced(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: nodes) that the beginnings of their sketches leave possible."""
+    begins = classes.select("node", "n_shingles", F.slice("sketch", 1, GLANCE).alias("sketch"))
+    both = pairs.join(begins.alias("l"), F.col("a") == F.col("l.node")).join(begins.alias("r"), F.col("b") == F.col("r.node"))
+    return both.where(may_be_similar("l", "r", percent, GLANCE)).select("a", "b")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b, a_md5, b_md5: nodes and their texts) for which
-    100 * intersection >= ``percent`` * union holds for the whole sets, as links (a, b)."""
+def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: nodes) for which 100 * intersection >= ``percent`` * union holds for the whole sets."""
     pairs = stored(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a_md5", "b_md5")).alias("text_md5")).distinct()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(classes.join(nodes, "node").select("node", "text_md5"), "compared-texts")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [np.unique(shingles(w, words)).view(np.int64) for w in word_hashes(batch["text"])]
-            yield pd.DataFrame({"text_md5": batch["text_md5"], "set": sets})
+            yield pd.DataFrame({"node": batch["node"], "set": sets})
 
-    texts = docs.select("text", text_key().alias("text_md5")).join(wanted, "text_md5", "left_semi")
-    sets = texts.mapInPandas(full, "text_md5 string, set array<long>").dropDuplicates(["text_md5"])
-    sets = stored(sets, "full-sets")
-    a_sets, b_sets = (sets.select(F.col("text_md5").alias(f"{s}_md5"), F.col("set").alias(f"{s}_set")) for s in "ab")
+    texts = docs.select("text", text_key().alias("text_md5")).join(broadcast_if_small(wanted), "text_md5").select("node", "text")
+    sets = stored(texts.mapInPandas(full, "node long, set array<long>").dropDuplicates(["node"]), "full-sets")
+    a_sets, b_sets = (sets.select(F.col("node").alias(s), F.col("set").alias(f"{s}_set")) for s in "ab")
     common = F.size(F.array_intersect("a_set", "b_set"))
     holds = 100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)
-    return stored(pairs.join(a_sets, "a_md5").join(b_sets, "b_md5").where(holds).select("a", "b"), "links")
+    return stored(pairs.join(a_sets, "a").join(b_sets, "b").where(holds).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -142,32 +155,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         *(F.first(c).alias(c) for c in ("n_shingles", "smallest", "sketch")),
     )
     classes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "*"), "classes")
-    lists = stored(routed(classes, percent / 100), "inverted-lists")
-    compared = classes.select("node", "n_shingles", "sketch", "text_md5")
-    ends = [F.col(f"{s}.{c}").alias(name) for c, names in (("node", "ab"), ("text_md5", ("a_md5", "b_md5"))) for s, name in zip("lr", names)]
+    routes = stored(routed(classes, percent / 100), "routes")
+    lists = routes.select(F.explode("values").alias("value"), "node", "n_shingles", "typical")
 
     # Every member of a list against its most typical one.
     typical = F.max(F.struct("typical", (-F.col("node")).alias("node"))).alias("best")
     pivots = lists.groupBy("value").agg(typical, F.count("*").alias("n")).where("n > 1")
-    pairs = lists.join(pivots.select("value", (-F.col("best.node")).alias("pivot")), "value").where("node <> pivot")
-    pairs = pairs.select(F.col("node").alias("first"), F.col("pivot").alias("second")).distinct()
-    pairs = pairs.join(compared.alias("l"), F.col("first") == F.col("l.node"))
-    pairs = pairs.join(compared.alias("r"), F.col("second") == F.col("r.node")).where(may_be_similar("l", "r", percent))
-    links = confirmed(pairs.select(*ends), docs, words, percent)
+    pairs = lists.join(pivots.select("value", (-F.col("best.node")).alias("b")), "value").where("node <> b")
+    pairs = glanced(pairs.select(F.col("node").alias("a"), "b").distinct(), classes, percent)
+    links = confirmed(pairs, classes, docs, words, percent)
 
     # Where a list still has several components, all pairs across them but those within the largest.
     roots = connected_components(links)
-    placed = lists.join(roots, "node", "left").select("value", "node", "values", F.coalesce("root", "node").alias("root"))
-    placed = stored(placed, "placed-lists")
+    placed = lists.join(roots, "node", "left").select("value", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
     parts = placed.groupBy("value", "root").agg(F.count("*").alias("n")).groupBy("value")
-    parts = parts.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("n")).where("n > 1")
-    split = placed.join(parts.select("value", F.col("most.root").alias("largest")), "value").join(compared, "node")
-    split = stored(split, "split-lists")
+    parts = parts.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("members"))
+    parts = parts.where("parts > 1").select("value", F.col("most.root").alias("largest"), "members")
+    split = stored(placed.join(parts, "value"), "split-lists")
     across = (F.col("l.value") == F.col("r.value")) & (F.col("l.root") != F.col("r.root"))
-    once = (F.col("l.node") < F.col("r.node")) | (F.col("r.root") == F.col("r.largest"))
-    once &= F.array_min(F.array_intersect("l.values", "r.values")) == F.col("l.value")
-    pairs = split.where("root <> largest").alias("l").join(split.alias("r"), across & once & may_be_similar("l", "r", percent))
-    roots = connected_components(links.union(confirmed(pairs.select(*ends), docs, words, percent)))
+    across &= (F.col("l.node") < F.col("r.node")) | (F.col("r.root") == F.col("r.largest"))
+    ends = F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
+    short = split.where(F.col("members") < LONG_LIST)
+    pairs = short.where("root <> largest").alias("l").join(short.alias("r"), across & similar_sizes("l", "r", percent))
+    pairs = glanced(pairs.select(*ends).distinct(), classes, percent)
+    # A pair meets in several lists and is compared in the first of them.
+    once = F.array_min(F.array_intersect("l.values", "r.values")) == F.col("l.value")
+    long = split.where(F.col("members") >= LONG_LIST).join(routes.select("node", "values"), "node").join(classes.select("node", "sketch"), "node")
+    near = long.where("root <> largest").alias("l").join(long.alias("r"), across & once & may_be_similar("l", "r", percent, SKETCH))
+    pairs = pairs.union(near.select(*ends))
+    roots = connected_components(links.union(confirmed(pairs, classes, docs, words, percent)))
 
     groups = classes.join(roots, "node", "left").select("set_key", "least_id", F.coalesce("root", "node").alias("root"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
