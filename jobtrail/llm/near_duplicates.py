@@ -30,7 +30,8 @@ from jobtrail.llm.components import connected_components
 
 SKETCH = 256
 RETAINED = 32  # the smallest values of a sketch, of which lists are made
-ROUTES = 12  # of these, the rarest lead to lists
+ROUTES = 16  # of these, the rarest lead to lists
+SHARED_ROUTES = 3  # that similar sets have in common at least, if both are larger than RETAINED
 FREQUENT_SHARE = 1000  # a value is frequent if one class in so many retains it
 GLANCE = 64  # of a sketch, so much is compared at first
 LONG_LIST = 100  # members from which on a list's pairs are never written down before they are compared
@@ -171,16 +172,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     parts = placed.groupBy("value", "root").agg(F.count("*").alias("n")).groupBy("value")
     parts = parts.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("members"))
     parts = parts.where("parts > 1").select("value", F.col("most.root").alias("largest"), "members")
-    split = stored(placed.join(parts, "value"), "split-lists")
+    split = stored(placed.join(parts, "value").join(routes.select("node", "values"), "node"), "split-lists")
     across = (F.col("l.value") == F.col("r.value")) & (F.col("l.root") != F.col("r.root"))
     across &= (F.col("l.node") < F.col("r.node")) | (F.col("r.root") == F.col("r.largest"))
     ends = F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
+    # A pair meets in several lists, and in the first of them it is compared.
+    common = F.array_intersect("l.values", "r.values")
+    least = F.when(F.least("l.n_shingles", "r.n_shingles") > RETAINED, SHARED_ROUTES).otherwise(1)
+    once = similar_sizes("l", "r", percent) & (F.size(common) >= least) & (F.array_min(common) == F.col("l.value"))
     short = split.where(F.col("members") < LONG_LIST)
-    pairs = short.where("root <> largest").alias("l").join(short.alias("r"), across & similar_sizes("l", "r", percent))
-    pairs = glanced(pairs.select(*ends).distinct(), classes, percent)
-    # A pair meets in several lists and is compared in the first of them.
-    once = F.array_min(F.array_intersect("l.values", "r.values")) == F.col("l.value")
-    long = split.where(F.col("members") >= LONG_LIST).join(routes.select("node", "values"), "node").join(classes.select("node", "sketch"), "node")
+    pairs = short.where("root <> largest").alias("l").join(short.alias("r"), across & once)
+    pairs = glanced(pairs.select(*ends), classes, percent)
+    long = split.where(F.col("members") >= LONG_LIST).join(classes.select("node", "sketch"), "node")
     near = long.where("root <> largest").alias("l").join(long.alias("r"), across & once & may_be_similar("l", "r", percent, SKETCH))
     pairs = pairs.union(near.select(*ends))
     roots = connected_components(links.union(confirmed(pairs, classes, docs, words, percent)))
