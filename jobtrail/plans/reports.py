@@ -39,7 +39,6 @@ from jobtrail.operators.timeline import (
     job_timeline,
     job_timeline_full,
     last_status_before_failure,
-    sequence_groups,
     slowest_statuses,
     time_in_status_by_task,
 )
@@ -90,7 +89,7 @@ def failure_report(
     sinks.write_csv(report, f"{out_dir}/all")
     sinks.write_csv(last_status_before_failure(rows), f"{out_dir}/pre_failed")
     sinks.write_csv(slowest_statuses(report, limit), f"{out_dir}/slowest")
-    sinks.write_by_sequence(report, sequence_groups(report), f"{out_dir}/sequences")
+    sinks.write_by_sequence(report, f"{out_dir}/sequences")
     return report
 
 
@@ -104,7 +103,7 @@ def sequence_files_export(
     """
     report = cut_lineage(failed_timeline(status_log, jobs, task_ids).select(*REPORT_COLUMNS))
     path = f"{out_dir}/sequences"
-    sinks.write_by_sequence(report, sequence_groups(report), path)
+    sinks.write_by_sequence(report, path)
     back = sinks.read_csv(report.sparkSession, path, REPORT_SCHEMA)
     listed = rows_and_jobs_per_group(back, ["task_id", "sequence"], False)
     return listed.select("task_id", "sequence", "jobs", "rows")
@@ -180,13 +179,13 @@ def slowest_tasks_failure_drilldown(
 ) -> DataFrame:
     """For the slowest completed user tasks, each failed job's last status before failing.
 
-    The ranking has at most ``limit`` rows, so it is broadcast and used to keep only
+    The ranking has at most ``limit`` rows, so Spark can broadcast it to keep only
     those tasks' jobs before the log is joined and the timeline is built.
     """
     top = slowest_user_tasks(tasks, start, end, limit)
-    rows = failed_timeline(status_log, jobs, F.broadcast(top), keep_positions=True)
+    rows = failed_timeline(status_log, jobs, top, keep_positions=True)
     pre = last_status_before_failure(rows)
-    return pre.join(F.broadcast(top), "task_id", "inner").select(
+    return pre.join(top, "task_id", "inner").select(
         "rank", "task_id", "duration_days", "job_id", "pre_failed", "status_ts", "site", "duration_hours"
     )
 
@@ -203,10 +202,10 @@ def slowest_tasks_time_in_status(
 
     Answers where a slow task lost its time: rows, jobs, total, mean and longest hours
     per status, next to the task's rank and duration.  The ranking (at most ``limit``
-    rows) is broadcast and restricts the jobs before the log is joined.
+    rows) restricts the jobs before the log is joined.
     """
     top = slowest_user_tasks(tasks, start, end, limit)
-    per_status = time_in_status_by_task(job_timeline(status_log, jobs, F.broadcast(top)))
-    return per_status.join(F.broadcast(top), "task_id", "inner").select(
+    per_status = time_in_status_by_task(job_timeline(status_log, jobs, top))
+    return per_status.join(top, "task_id", "inner").select(
         "rank", "task_id", "duration_days", "status", "rows", "jobs", "total_hours", "mean_hours", "max_hours"
     )

@@ -83,6 +83,10 @@ def read_source(
     opts.setdefault("mode", "FAILFAST")
     if fmt == "csv":
         opts.setdefault("header", "true")
+        # Columns that the header names otherwise, or in another order, are an error, not mixed up.
+        opts.setdefault("enforceSchema", "false")
+        opts.setdefault("ignoreLeadingWhiteSpace", "false")
+        opts.setdefault("ignoreTrailingWhiteSpace", "false")
     return spark.read.options(**opts).schema(schema).format(fmt).load(path)
 
 

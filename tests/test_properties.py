@@ -7,12 +7,13 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.operators import clustering, sites, timeline
 from jobtrail.plans import runs
 from jobtrail.sources import readers
-from jobtrail.sources.schemas import JOBS_TABLE, STATUS_LOG_SCHEMA, STATUS_LOG_TABLE
+from jobtrail.sources.schemas import JOBS_SCHEMA, JOBS_TABLE, STATUS_LOG_SCHEMA, STATUS_LOG_TABLE
 from jobtrail.streaming import incremental
 
 
@@ -126,6 +127,11 @@ def test_kmodes_reaches_a_fixed_point_independent_of_partitioning(spark, small_d
         assert all(later <= earlier for earlier, later in zip(costs, costs[1:]))
 
 
+def test_kmodes_never_returns_centres_that_still_move(spark, small_dir):
+    with pytest.raises(RuntimeError, match="still moved"):
+        clustering.kmodes_clusters(runs.job_timeline(spark, small_dir), k=20, n_init=1, max_iter=1)
+
+
 def _split(df, folder: str, parts: int, first: int, last: int) -> None:
     placed = df.withColumn("_p", F.pmod(F.xxhash64("job_id", "status_ts", "host"), F.lit(parts)))
     for p in range(first, last):
@@ -136,12 +142,16 @@ def test_status_durations_stream_resumes_and_equals_batch(spark, small_dir):
     root = tempfile.mkdtemp(prefix="jobtrail-stream-")
     source = os.path.join(root, "arrivals")
     log = spark.read.schema(STATUS_LOG_SCHEMA).parquet(readers.table_path(small_dir, STATUS_LOG_TABLE))
-    jobs_path = readers.table_path(small_dir, JOBS_TABLE)
+    jobs = spark.read.schema(JOBS_SCHEMA).parquet(readers.table_path(small_dir, JOBS_TABLE))
+    archive, late = os.path.join(root, "archive"), F.col("job_id") % 2 == 1
     store, checkpoint = os.path.join(root, "store"), os.path.join(root, "checkpoint")
-    _split(log, source, 4, 0, 2)
-    incremental.stream_status_durations(spark, source, jobs_path, store, checkpoint, compact_every=2)
-    _split(log, source, 4, 2, 4)
-    current = incremental.stream_status_durations(spark, source, jobs_path, store, checkpoint, compact_every=2)
+    _split(log.where(late), source, 2, 0, 2)  # all log rows of jobs that are archived later
+    _split(log.where(~late), source, 2, 0, 1)
+    jobs.where(~late).write.parquet(archive)
+    incremental.stream_status_durations(spark, source, archive, store, checkpoint, compact_every=2)
+    _split(log.where(~late), source, 2, 1, 2)
+    jobs.where(late).write.mode("append").parquet(archive)
+    current = incremental.stream_status_durations(spark, source, archive, store, checkpoint, compact_every=2)
     assert _rows(current) == _rows(runs.status_durations(spark, small_dir))
 
 

@@ -49,3 +49,12 @@ def test_unreadable_csv_stops_the_job(spark):
         f.write("job_id,status_ts,status,site,host\nnot-a-number,2026-04-01 10:00:00,running,X,h\n")
     with pytest.raises(Exception):
         readers.load_status_log(spark, path, fmt="csv").collect()
+
+
+def test_csv_with_columns_in_another_order_stops_the_job(spark):
+    path = _folder()
+    # A made-up log whose host stands where the site is expected.
+    rows = spark.createDataFrame([(12, None, "running", "node1", "NORTH")], "job_id long, status_ts string, status string, host string, site string")
+    rows.write.option("header", "true").csv(path)
+    with pytest.raises(Exception, match="header"):
+        readers.read_source(spark, path, STATUS_LOG_SCHEMA, "csv").collect()

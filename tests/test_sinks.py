@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from jobtrail.operators import profile
 from jobtrail.operators.combine import combine_results
-from jobtrail.operators.timeline import sequence_groups
 from jobtrail.plans import reports
 from jobtrail.sources import sinks
 
@@ -49,16 +48,27 @@ def test_csv_keeps_empty_text_nulls_newlines_and_microseconds(spark):
 
 def test_one_folder_per_task_and_path_even_for_long_labels(spark):
     long_label = "[" + ", ".join(f"'status{i}'" for i in range(60)) + "]"
-    rows = [_row(i, 7, long_label) for i in range(5)] + [_row(10, 8, "['a']"), _row(11, 7, "['a']")]
+    rows = [_row(i, 7, long_label) for i in range(2000)] + [_row(3000, 8, "['a']"), _row(3001, 7, "['a']")]
     df = _report_rows(spark, rows)
-    path = sinks.write_by_sequence(df, sequence_groups(df), _folder(), rows_per_file=2)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "4k")  # so that the long path counts as large
+    try:
+        path = sinks.write_by_sequence(df.repartition(8), _folder())
+    finally:
+        spark.conf.unset(size)
     folders = {os.path.relpath(os.path.dirname(f), path) for f in glob.glob(f"{path}/task=*/sequence_id=*/*.csv")}
     assert len({f for f in folders}) == 3
     long_files = glob.glob(f"{path}/task=7/sequence_id=*/*.csv")
-    assert len(long_files) >= 2  # the five-row path was split over several files
+    assert len(long_files) >= 2  # the large path was split over several files
     back = sinks.read_csv(spark, path, reports.REPORT_SCHEMA)
     assert sorted(r["job_id"] for r in back.collect()) == sorted(r[0] for r in rows)
-    assert back.where(F.col("sequence") == long_label).count() == 5
+    assert back.where(F.col("sequence") == long_label).count() == 2000
+
+
+def test_csv_keeps_spaces_around_texts(spark):
+    df = _report_rows(spark, [_row(1, 7, "['a']", diag_site=" running ")])  # a made-up value
+    back = sinks.read_csv(spark, sinks.write_csv(df, _folder()), reports.REPORT_SCHEMA)
+    assert list(map(tuple, back.collect())) == list(map(tuple, df.collect()))
 
 
 def test_records_keep_microseconds_and_null_fields(spark):
