@@ -102,6 +102,20 @@ def search_rows(df: DataFrame, search: str) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, preds, _true()))
 
 
+def search_patterns(df: DataFrame, search: str) -> DataFrame:
+    """Rows where each of the regular expressions in ``search`` matches part of some cell, ignoring case.
+
+    Spaces separate the expressions.  Different ones may match different cells, but none matches across
+    two.  An empty search keeps every row; an invalid expression is an error.
+    """
+
+    def matches(pattern: str) -> Column:
+        cells = [F.coalesce(as_text(df, c).rlike("(?iu)" + pattern), F.lit(False)) for c in df.columns]
+        return reduce(lambda a, b: a | b, cells)
+
+    return df.where(reduce(lambda a, b: a & b, [matches(p) for p in search.split(" ") if p], _true()))
+
+
 def intersect_selections(
     df: DataFrame, ranges: dict[str, tuple] | None = None, patterns: dict[str, str] | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -23,23 +23,27 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from jobtrail.functions.columns import micros_between
 from jobtrail.operators.history import TaskIds
 from jobtrail.operators.sites import site_efficiency, with_site_efficiency
 from jobtrail.operators.tasks import (
     DEFAULT_PERIOD_END,
     DEFAULT_PERIOD_START,
     SLOWEST_TASKS_LIMIT,
+    completed_user_tasks,
     slowest_user_tasks,
 )
 from jobtrail.operators.timeline import (
     REPORT_COLUMNS,
     TIMELINE_COLUMNS,
+    exact_hours,
     rows_and_jobs_per_group,
     failed_timeline,
     job_timeline,
     job_timeline_full,
     last_status_before_failure,
     slowest_statuses,
+    status_durations,
     time_in_status_by_task,
 )
 from jobtrail.session import cut_lineage
@@ -209,3 +213,39 @@ def slowest_tasks_time_in_status(
     return per_status.join(top, "task_id", "inner").select(
         "rank", "task_id", "duration_days", "status", "rows", "jobs", "total_hours", "mean_hours", "max_hours"
     )
+
+
+def slow_task_diagnosis(
+    status_log: DataFrame,
+    jobs: DataFrame,
+    tasks: DataFrame,
+    start: str = DEFAULT_PERIOD_START,
+    end: str = DEFAULT_PERIOD_END,
+    limit: int = SLOWEST_TASKS_LIMIT,
+) -> DataFrame:
+    """Where the jobs of the slowest user tasks stayed longer than those of the period's other tasks.
+
+    Per task and status, hours per job next to the same over all jobs of the other completed user
+    tasks.  The log is summed once per task and status; the others' figures are the totals less the task's own.
+    """
+    period = completed_user_tasks(tasks, start, end).select("task_id")
+    per_job = status_durations(status_log, jobs, period).groupBy("job_id", "task_id", "status").agg(
+        F.sum(micros_between("start_ts", "end_ts")).alias("micros")
+    )
+    # One of a job's rows counts the job.
+    first = F.row_number().over(Window.partitionBy("job_id").orderBy("status")) == 1
+    sums = per_job.withColumn("job", first.cast("long")).groupBy("task_id", "status").agg(
+        F.sum("micros").alias("micros"), F.sum("job").alias("jobs")
+    )
+    sums = cut_lineage(sums)
+    per_status = sums.groupBy("status").agg(F.sum("micros").alias("all_micros"))
+    all_jobs = sums.agg(F.sum("jobs").alias("all_jobs"))
+    per_task = sums.groupBy("task_id").agg(F.sum("jobs").alias("jobs"))
+    top = slowest_user_tasks(tasks, start, end, limit)
+    rows = top.join(per_task, "task_id").join(sums.drop("jobs"), "task_id").join(per_status, "status").crossJoin(all_jobs)
+    own = exact_hours(F.col("micros")) / F.col("jobs")
+    others = F.try_divide(exact_hours(F.col("all_micros") - F.col("micros")), (F.col("all_jobs") - F.col("jobs")).cast("double"))
+    return rows.select(
+        "rank", "task_id", "duration_days", "status", "jobs",
+        own.alias("hours_per_job"), others.alias("peer_hours_per_job"), (own - others).alias("excess_hours"),
+    )

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from jobtrail.operators import (
     clustering,
+    errors,
     history,
     ordering,
     overview,
     profile,
+    retries,
     selection,
     sites,
+    stays,
     tasks,
     timeline,
 )
@@ -34,6 +37,8 @@ EXPLORER_RANGES = {
 }
 EXPLORER_PATTERNS = {"site": "userq", "status": "^(failed|holding)$"}
 EXPLORER_SEARCH = "northbridge failed"
+EXPLORER_SEARCH_PATTERNS = "north.*ge exe:(65|68)"
+STALLED_AT = "2026-04-15 12:00:00"
 SITE_SPAN = (0, 9)
 PAGE = 3
 KMODES_SEED = 7
@@ -243,6 +248,37 @@ def slowest_tasks_time_in_status(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def slow_task_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.slow_task_diagnosis(_log(spark, data_dir), _jobs(spark, data_dir), _tasks(spark, data_dir))
+
+
+# Retries, errors and jobs in progress
+
+
+def attempt_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retries.attempt_chains(_jobs(spark, data_dir), readers.retries_from_dir(spark, data_dir))
+
+
+def failure_cost_by_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retries.failure_cost_by_error(_jobs(spark, data_dir), readers.retries_from_dir(spark, data_dir))
+
+
+def error_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.error_message_groups(_jobs(spark, data_dir))
+
+
+def site_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.site_failure_streaks(_jobs(spark, data_dir))
+
+
+def stalled_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.stalled_jobs(_log(spark, data_dir), _jobs(spark, data_dir), STALLED_AT)
+
+
+def site_running_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stays.site_running_load(timeline.status_durations(_log(spark, data_dir), _jobs(spark, data_dir)))
+
+
 # Sites
 
 
@@ -385,6 +421,10 @@ def search_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.search_rows(_timeline(spark, data_dir), EXPLORER_SEARCH)
 
 
+def pattern_row_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.search_patterns(_exploration(spark, data_dir), EXPLORER_SEARCH_PATTERNS)
+
+
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.scale_features(_timeline(spark, data_dir))
 

@@ -7,8 +7,8 @@ distributed plans.  Tests compare every job with its statement.
 
 from __future__ import annotations
 
-from jobtrail.operators import ordering, sites, tasks, timeline
-from jobtrail.plans.runs import LARGE_TASK_ID, PAGE, SITE_SPAN
+from jobtrail.operators import errors, ordering, retries, sites, stays, tasks, timeline
+from jobtrail.plans.runs import LARGE_TASK_ID, PAGE, SITE_SPAN, STALLED_AT
 
 TL = timeline.over_timeline
 
@@ -334,3 +334,39 @@ STREAM_STATUS_DURATIONS_SQL = timeline.STATUS_DURATIONS_SQL
 STREAM_LAST_STATUS_BEFORE_FAILURE_SQL = timeline.LAST_STATUS_BEFORE_FAILURE_SQL
 STREAM_SITE_DAILY_OUTCOMES_SQL = sites.SITE_DAILY_OUTCOMES_GLOBAL_SQL
 TIMELINE_UPSERT_SQL = timeline.JOB_TIMELINE_SQL
+
+
+ATTEMPT_CHAINS_SQL = retries.ATTEMPT_CHAINS_SQL
+FAILURE_COST_BY_ERROR_SQL = retries.failure_cost_sql(f"SELECT job_id, {_SIGNATURE_SQL} AS error_signature FROM archived_jobs")
+ERROR_MESSAGE_GROUPS_SQL = errors.ERROR_MESSAGE_GROUPS_SQL
+SITE_FAILURE_STREAKS_SQL = errors.failure_streaks_sql(f"SELECT job_id, {_SIGNATURE_SQL} AS error_signature FROM archived_jobs")
+STALLED_JOBS_SQL = stays.stalled_jobs_sql(STALLED_AT, timeline.TIMELINE_ORDER_SQL)
+SITE_RUNNING_LOAD_SQL = stays.running_load_sql(timeline.JOB_TIMELINE_SQL)
+
+
+def _pattern_sql(pattern: str) -> str:
+    return "(" + " OR ".join(f"coalesce(regexp_matches({c}, '{pattern}', 'i'), false)" for c in _TEXT_COLUMNS) + ")"
+
+
+PATTERN_ROW_SEARCH_SQL = (
+    f"WITH {_EXPLORATION_BODY.strip()}\nSELECT * FROM exploration WHERE {_pattern_sql('north.*ge')} AND {_pattern_sql('exe:(65|68)')}"
+)
+
+SLOW_TASK_DIAGNOSIS_SQL = f"""
+WITH timeline AS ({timeline.JOB_TIMELINE_SQL}),
+top AS ({tasks.SLOWEST_USER_TASKS_SQL}),
+rows AS (SELECT * FROM timeline WHERE task_id IN (SELECT task_id FROM ({tasks.COMPLETED_USER_TASKS_SQL}))),
+own AS (
+    SELECT task_id, status, sum(epoch_us(end_ts) - epoch_us(start_ts)) / 3600000000.0 AS hours,
+           (SELECT count(DISTINCT job_id) FROM rows j WHERE j.task_id = rows.task_id) AS jobs
+    FROM rows GROUP BY task_id, status
+),
+compared AS (
+    SELECT t.rank, t.task_id, t.duration_days, o.status, o.jobs, o.hours / o.jobs AS hours_per_job,
+           (SELECT coalesce(sum(epoch_us(end_ts) - epoch_us(start_ts)) FILTER (r.status = o.status), 0) / 3600000000.0
+                   / nullif(count(DISTINCT job_id), 0)
+            FROM rows r WHERE r.task_id <> o.task_id) AS peer_hours_per_job
+    FROM top t JOIN own o USING (task_id)
+)
+SELECT *, hours_per_job - peer_hours_per_job AS excess_hours FROM compared
+"""

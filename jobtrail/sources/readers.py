@@ -15,13 +15,17 @@ from pyspark.sql.types import (
     DataType,
     IntegerType,
     LongType,
+    NumericType,
     ShortType,
+    StringType,
     StructType,
 )
 
 from jobtrail.sources.schemas import (
     JOBS_SCHEMA,
     JOBS_TABLE,
+    RETRIES_SCHEMA,
+    RETRIES_TABLE,
     STATUS_LOG_SCHEMA,
     STATUS_LOG_TABLE,
     TASKS_SCHEMA,
@@ -55,6 +59,56 @@ def _check_compatible(found: StructType, declared: StructType, what: str) -> Non
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
+def with_declared_columns(df: DataFrame, schema: StructType, columns: dict[str, str]) -> DataFrame:
+    """``df`` with the columns of ``schema``, taken from those that ``columns`` names for them.
+
+    ``columns`` leads from declared names to those of ``df``; case and position do not matter, and what
+    it does not name is ignored.  A missing column is an error at once.  A value that cannot be read as
+    the declared type, or only with a loss, stops the job; it never becomes null.
+    """
+    found = {c.lower(): c for c in df.columns}
+    missing = [f"{f.name} (as {columns.get(f.name)})" for f in schema.fields if columns.get(f.name, "").lower() not in found]
+    if missing:
+        raise SchemaMismatchError("missing columns: " + ", ".join(missing))
+
+    def read(name: str, declared: DataType) -> F.Column:
+        source = found[columns[name].lower()]
+        value, kind = F.col(f"`{source}`"), df.schema[source].dataType
+        if kind == declared:
+            return value.alias(name)
+        typed = value.try_cast(declared)
+        good = typed.isNotNull()
+        if isinstance(kind, NumericType) and not isinstance(declared, StringType):
+            good &= typed.try_cast(kind).eqNullSafe(value)
+        fault = F.raise_error(F.concat(F.lit(f"column {source} is no {declared.simpleString()}: "), value.cast("string")))
+        return F.when(value.isNull() | good, typed).otherwise(fault.cast(declared)).alias(name)
+
+    return df.select([read(f.name, f.dataType) for f in schema.fields])
+
+
+def read_export(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: dict[str, str],
+    fmt: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read a table of another system, whose columns have other names, order or types.
+
+    See ``with_declared_columns``.  CSV files need a header; their values are kept as written.
+    """
+    opts = dict(options or {})
+    if fmt == "csv":
+        texts = {"header": "true", "mode": "FAILFAST", "multiLine": "true", "escape": '"'}
+        spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        opts = texts | spaces | opts
+    if fmt == "jdbc":
+        reader = spark.read.format("jdbc").options(**{"dbtable": path, "preferTimestampNTZ": "true"} | opts)
+        return with_declared_columns(reader.load(), schema, columns)
+    return with_declared_columns(spark.read.options(**opts).format(fmt).load(path), schema, columns)
+
+
 def read_source(
     spark: SparkSession,
     path: str,
@@ -124,3 +178,8 @@ def jobs_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tasks_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_production_tasks(spark, table_path(data_dir, TASKS_TABLE))
+
+
+def retries_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which job retries which, with declared types."""
+    return read_source(spark, table_path(data_dir, RETRIES_TABLE), RETRIES_SCHEMA)

@@ -56,7 +56,10 @@ TASKS_SCHEMA = StructType(
     ]
 )
 
-# File names of the three tables inside a data folder.
+RETRIES_SCHEMA = StructType([StructField("job_id", LongType()), StructField("retried_job_id", LongType())])
+
+# File names of the tables inside a data folder.
 STATUS_LOG_TABLE = "job_status_log"
 JOBS_TABLE = "archived_jobs"
 TASKS_TABLE = "production_tasks"
+RETRIES_TABLE = "job_retries"

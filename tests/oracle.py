@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["job_status_log", "archived_jobs", "production_tasks"]
+TABLES = ["job_status_log", "archived_jobs", "production_tasks", "job_retries"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

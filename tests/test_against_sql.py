@@ -30,6 +30,8 @@ JOBS = [
     "column_cardinality", "column_ranges", "category_domain", "cohort_numeric_profile",
     "cohort_group_sizes", "select_features", "range_filter", "category_range_filter",
     "search_columns", "search_rows", "scale_features", "intersect_selections",
+    "attempt_chains", "failure_cost_by_error", "error_message_groups", "site_failure_streaks", "stalled_jobs",
+    "site_running_load", "pattern_row_search", "slow_task_diagnosis",
 ]
 
 
