@@ -65,6 +65,27 @@ def with_global_position(
     )
 
 
+def with_running_total(df: DataFrame, order: list[Column], amount: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the sum of ``amount`` over all rows before it in ``order``, which has no ties.
+
+    Totals run within range partitions; those of the partitions before are added, one row each.
+    """
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranges = source.repartitionByRange(_partition_count(df), *order)
+        placed = cut_lineage(ranges.withColumn("_pid", F.spark_partition_id()))
+    finally:
+        source.unpersist()
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_pid").agg(F.sum(amount).alias("_sum"))
+    offsets = offsets.select("_pid", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(amount).over(inside), F.lit(0))
+    return placed.withColumn("_inside", total).join(F.broadcast(offsets), "_pid").select(
+        *df.columns, (F.col("_offset") + F.col("_inside")).alias(name)
+    )
+
+
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with a 1-based INT ``name`` ranking rows in ``order`` inside each ``keys`` group.
 

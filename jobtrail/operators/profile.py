@@ -4,8 +4,8 @@ These are the statistics a column explorer shows before drawing its axes.  They
 generic: every operator takes the table and the names of its group and feature columns.
 Features are brought into one long (group, feature, value) table with ``unpivot``, so
 each statistic is a single grouped aggregation that Spark computes partially on every
-partition.  The exact median uses global positions (see ``ordering``) instead of
-holding a group's values in one task, so a group holding most rows is still spread out.
+partition.  The exact median comes from running counts over the different values (see
+``ordering``), so neither a group nor a value that holds most rows fills one task.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from jobtrail.functions.columns import epoch_micros, ts_text
-from jobtrail.operators.ordering import rank_within, with_global_position
+from jobtrail.operators.ordering import rank_within, with_global_position, with_running_total
 
 CROWDED_AT = 26  # A text axis with this many distinct values or more is too crowded to label.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -91,31 +91,37 @@ def group_sizes(df: DataFrame, group_col: str = "status", within: str | None = N
     )
 
 
-def _stats_with_exact_median(long: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
-    """``aggs`` per ``keys`` plus the exact median: the middle value, or the mean of the two.
+def _stats_with_exact_median(long: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows, bounds, mean, sample deviation and exact median (the middle value, or the mean of two) per ``keys``.
 
-    Rows are numbered in (keys, value) order across the cluster and written once to the
-    checkpoint folder; the statistics and a group's first position come from that copy,
-    and the middle rows are found from the first position and the group size, so no
-    group is gathered in one task and the input is computed only once.
+    Equal values are counted first, where they are read, so a value that most rows share is one row from then
+    on.  Running counts over the different values, in order across the cluster, lead to the middle ones.
+    Nulls count as rows only.
     """
-    numbered = with_global_position(
-        long.select(*keys, "value"), [*[F.col(k).asc_nulls_first() for k in keys], F.col("value").asc()]
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
+    order = [*[F.col(k).asc_nulls_first() for k in keys], F.col("value").asc()]
+    placed = with_running_total(counts, order, "_n", "_before")
+    present = F.col("value").isNotNull()
+    stats = placed.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        F.min(F.when(present, F.col("_before"))).alias("_start"),
+        F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).alias("_valid"),
+        F.sum("_n").alias("rows"),
+        F.min("value").alias("min_value"),
+        F.try_divide(F.sum(F.col("value") * F.col("_n")), F.sum(F.when(present, F.col("_n"))).cast("double")).alias("mean_value"),
+        F.max("value").alias("max_value"),
     )
-    stats = numbered.groupBy(*keys).agg(*aggs, F.min("position").alias("_first"))
-    spans = stats.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_first", "rows")
-    lower = F.col("_first") + F.floor((F.col("rows") - 1) / 2)
-    upper = F.col("_first") + F.floor(F.col("rows") / 2)
-    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
-    middle = (
-        numbered.join(spans, cond, "inner")
-        .where((F.col("position") == lower) | (F.col("position") == upper))
-        .groupBy(*keys)
-        .agg(F.avg("value").alias("median_value"))
-        .select(*[F.col(k).alias(f"_m{i}") for i, k in enumerate(keys)], "median_value")
+    same_group = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    start = F.col("_before") - F.col("_start")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(present & (start <= place) & (place < start + F.col("_n")), F.col("value")))
+
+    middle = value_at(F.floor((F.col("_valid") - 1) / 2)) + value_at(F.floor(F.col("_valid") / 2))
+    squares = F.sum(F.col("_n") * F.pow(F.col("value") - F.col("mean_value"), 2))
+    return placed.join(stats, same_group).groupBy(*keys, "rows", "_valid", "min_value", "mean_value", "max_value").agg(
+        (middle / 2).alias("median_value"),
+        F.sqrt(F.try_divide(squares, (F.col("_valid") - 1).cast("double"))).alias("stddev_value"),
     )
-    back = [F.col(k).eqNullSafe(F.col(f"_m{i}")) for i, k in enumerate(keys)]
-    return stats.join(middle, back, "left").drop("_first", *[f"_m{i}" for i in range(len(keys))])
 
 
 def group_numeric_stats(
@@ -130,7 +136,7 @@ def group_numeric_stats(
 
     NULL counts as 0 (``nulls_as_zero``); a one-row group has a NULL deviation.  With
     ``approximate_median`` the median comes from a mergeable quantile sketch instead of
-    global positions: one pass, rank error about ``rows / accuracy``.
+    counts of equal values: one pass, rank error about ``rows / accuracy``.
     """
     cols = cols or ["duration_hours", "status_level", "attempt"]
 
@@ -140,19 +146,17 @@ def group_numeric_stats(
 
     long = _long_values(df, group_col, cols, value)
     keys = [group_col, "feature"]
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.min("value").alias("min_value"),
-        F.avg("value").alias("mean_value"),
-        F.max("value").alias("max_value"),
-        F.stddev_samp("value").alias("stddev_value"),
-    ]
     if approximate_median:
         stats = long.groupBy(*keys).agg(
-            *aggs, F.percentile_approx("value", 0.5, accuracy).alias("median_value")
+            F.count(F.lit(1)).alias("rows"),
+            F.min("value").alias("min_value"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+            F.stddev_samp("value").alias("stddev_value"),
+            F.percentile_approx("value", 0.5, accuracy).alias("median_value"),
         )
     else:
-        stats = _stats_with_exact_median(long, keys, aggs)
+        stats = _stats_with_exact_median(long, keys)
     return stats.select(
         *keys, "rows", "min_value", "mean_value", "max_value", "median_value", "stddev_value"
     )
