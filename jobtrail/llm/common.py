@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from jobtrail.session import fresh_output_dir
 
+HELD_WORDS = 200_000  # as bytes, a word takes many times its hash
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as Parquet in ``folder``."""
@@ -38,22 +40,31 @@ def broadcast_if_small(df: DataFrame, rows: int = 300_000) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
-def word_hashes(texts: Iterable[str | None]) -> list[np.ndarray]:
+def hashed(words: list[bytes], ends: list[int]) -> list[np.ndarray]:
+    """Hashes of words, cut into as many arrays as there are ``ends``."""
+    if not words:
+        return [np.empty(0, np.uint64) for _ in ends]
+    return np.split(pd.util.hash_array(np.array(words, dtype=object), categorize=False), ends[:-1])
+
+
+def word_hashes(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
     """64-bit hashes of each text's words, in order.
 
     A-Z is lower-cased, and words are what lies between spaces, tabs and line ends
     (``[^\\x20\\x09-\\x0D]+``).  The UTF-8 form makes both steps plain byte operations.
+    The words of a few texts are held at a time, not those of a whole batch.
     """
     words: list[bytes] = []
-    ends = []
+    ends: list[int] = []
     for text in texts:
         if text:
             words += text.encode("utf-8", "surrogatepass").lower().split()
         ends.append(len(words))
-    if not words:
-        return [np.empty(0, np.uint64) for _ in ends]
-    hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
-    return np.split(hashes, ends[:-1])
+        if len(words) >= HELD_WORDS:
+            yield from hashed(words, ends)
+            words, ends = [], []
+    if ends:
+        yield from hashed(words, ends)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -77,7 +77,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", min_s
 
     def item_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            words = word_hashes(batch["text"])
+            words = list(word_hashes(batch["text"]))
             seeds = [shingles(w, SEED_WORDS).view(np.int64) if len(w) >= SEED_WORDS else [] for w in words]
             yield pd.DataFrame({"item_id": batch["item_id"], "item_words": [w.view(np.int64) for w in words], "seeds": seeds})
 
