@@ -114,18 +114,24 @@ def may_be_similar(a: str, b: str, percent: int, size: int) -> Column:
     return similar_sizes(a, b, percent) & (common >= F.when(larger <= size, whole).otherwise(sampled))
 
 
-def glanced(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b: nodes) that the beginnings of their sketches leave possible."""
-    begins = classes.select("node", "n_shingles", F.slice("sketch", 1, GLANCE).alias("sketch"))
+def named_in(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``classes`` that occur in ``pairs``, a stored table."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return classes.join(broadcast_if_small(nodes), "node", "left_semi")
+
+
+def glanced(pairs: DataFrame, classes: DataFrame, percent: int, size: int = GLANCE) -> DataFrame:
+    """Those of ``pairs`` (a, b: nodes) that the first ``size`` values of their sketches leave possible."""
+    begins = classes.select("node", "n_shingles", F.slice("sketch", 1, size).alias("sketch"))
     both = pairs.join(begins.alias("l"), F.col("a") == F.col("l.node")).join(begins.alias("r"), F.col("b") == F.col("r.node"))
-    return both.where(may_be_similar("l", "r", percent, GLANCE)).select("a", "b")
+    return both.where(may_be_similar("l", "r", percent, size)).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: nodes) for which 100 * intersection >= ``percent`` * union holds for the whole sets."""
     pairs = stored(pairs, "candidate-pairs")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(classes.join(nodes, "node").select("node", "text_md5"), "compared-texts")
+    pairs = stored(glanced(pairs, named_in(pairs, classes), percent, SKETCH), "likely-pairs")
+    wanted = stored(named_in(pairs, classes).select("node", "text_md5"), "compared-texts")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -161,11 +167,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     routes = stored(routed(classes, percent / 100), "routes")
     lists = routes.select(F.explode("values").alias("value"), "node", "n_shingles", "typical")
 
-    # Every member of a list against its most typical one.
-    typical = F.max(F.struct("typical", (-F.col("node")).alias("node"))).alias("best")
+    # Every member of a list against its most typical one, if that is so in several lists.  Pairs that
+    # share a single list are mostly strangers; those that aren't meet below.
+    typical = F.max(F.struct("typical", (-F.col("node")).alias("node"), "n_shingles")).alias("best")
     pivots = lists.groupBy("value").agg(typical, F.count("*").alias("n")).where("n > 1")
-    pairs = lists.join(pivots.select("value", (-F.col("best.node")).alias("b")), "value").where("node <> b")
-    pairs = glanced(pairs.select(F.col("node").alias("a"), "b").distinct(), classes, percent)
+    pivots = pivots.select("value", (-F.col("best.node")).alias("b"), "best.n_shingles")
+    pairs = lists.alias("l").join(pivots.alias("r"), "value").where((F.col("node") != F.col("b")) & similar_sizes("l", "r", percent))
+    lists_shared = pairs.groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"), F.min("l.n_shingles").alias("size"))
+    pairs = lists_shared.where((F.col("n") > 1) | (F.col("size") <= RETAINED)).select("a", "b")
+    pairs = glanced(pairs, classes, percent)
     links = confirmed(pairs, classes, docs, words, percent)
 
     # Where a list still has several components, all pairs across them but those within the largest.
