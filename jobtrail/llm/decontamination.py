@@ -1,21 +1,19 @@
 """Find benchmark items that have leaked into training text, word for word or edited.
 
-An item's rare word trigrams are its seeds: in an edited copy some of them survive, while
-frequent ones would lead to every document.  Passages of documents around a seed are joined
-to the seed's items, and a Smith-Waterman alignment of the words scores how much of the
-item the passage holds, in order, despite replaced, missing and added words.
+All word trigrams of an item are its seeds.  Choosing the rare ones would miss edited copies: where
+an exact copy stands too, the rarest trigrams are those that the edits destroyed.  Passages of documents
+around a seed are joined to the seed's items, and a Smith-Waterman alignment of the words scores how much
+of the item the passage holds, in order, despite replaced, missing and added words.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from jobtrail.llm.common import broadcast_if_small, read_table, shingles, stored, word_hashes
 
@@ -83,26 +81,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", min_s
 
     items = benchmark.select("item_id", "text").mapInPandas(item_words, "item_id long, item_words array<long>, seeds array<long>")
     items = stored(items.select(F.monotonically_increasing_id().alias("item"), "*"), "benchmark-items")
-    seeds = items.select("item", F.explode("seeds").alias("seed")).distinct()
+    seeds = stored(items.select("item", F.explode("seeds").alias("seed")).distinct(), "benchmark-seeds")
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
 
-    every = seed_filter(seeds)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter = Counter()
-            for words in word_hashes(batch["text"]):
-                grams = shingles(words, SEED_WORDS)
-                found.update(np.unique(grams[passes(every, grams)]).view(np.int64).tolist())
-            yield pd.DataFrame({"seed": list(found.keys()), "n": list(found.values())}, dtype=np.int64)
-
-    frequency = docs.select("text").mapInPandas(counted, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    # Rare is meant within the item: an item that leaked everywhere keeps its rarest seeds.
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("n", "seed"))
-    size = F.count("*").over(Window.partitionBy("item"))
-    rare = seeds.join(frequency, "seed").select("item", "seed", rank.alias("rank"), size.alias("size"))
-    rare = stored(rare.where(F.col("rank") <= F.ceil(F.col("size") / 2)).select("item", "seed"), "rare-seeds")
-    wanted = seed_filter(rare)
+    wanted = seed_filter(seeds)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -122,7 +104,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", min_s
         passages, f"key {kind}, start long, words array<long>, seeds array<long>"
     )
     found = stored(found.select(F.monotonically_increasing_id().alias("passage"), "*"), "seeded-passages")
-    pairs = found.select("passage", F.explode("seeds").alias("seed")).join(rare, "seed").select("passage", "item").distinct()
+    pairs = found.select("passage", F.explode("seeds").alias("seed")).join(broadcast_if_small(seeds), "seed").select("passage", "item").distinct()
     pairs = pairs.join(items.select("item", "item_id", "item_words"), "item").join(found.drop("seeds"), "passage")
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -112,6 +112,14 @@ def test_edited_benchmark_items_are_found_and_clean_texts_are_not(spark):
     assert {r.doc_id for r in without_leaks(docs, benchmark).collect()} == set(range(len(texts))) - {1, 2}
 
 
+def test_edited_copies_are_found_beside_exact_ones(spark):
+    item = words(300, 30)
+    edited = [f"edit{k}" if k % 6 == 3 else w for k, w in enumerate(item)]  # 5 words replaced, for the test
+    texts = [" ".join(item), f"before {' '.join(edited)} after", " ".join(words(8, 90))]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert {r.doc_id: r.score for r in find_leaks(documents(spark, texts), benchmark).collect()} == {0: 1, 1: 0.75}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, 100 + k) for k in range(1, 20)] + [(5, 5)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
