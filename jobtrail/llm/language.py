@@ -161,7 +161,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in some language; those without letters or text go."""
+    """The rows of ``docs`` whose text is in some language; those without letters or text go.
+
+    This also holds if no language could be learned, for want of labels.
+    """
+
+    @F.pandas_udf("boolean")
+    def lettered(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: t is not None and LETTERS.search(t) is not None).astype(bool)
+
+    model = learn_from_documents(docs)
+    if not model.languages:
+        return docs.where(lettered("text"))
     named = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    found = identify_languages(named, learn_from_documents(docs))
+    found = identify_languages(named, model)
     return found.where(F.col("language.lang") != UNDETERMINED).select("row.*")

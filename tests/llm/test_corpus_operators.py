@@ -80,6 +80,12 @@ def test_languages_of_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.count() == len(texts) - 4
 
 
+def test_only_texts_without_letters_go_if_no_language_is_labelled(spark):
+    texts = ["some words", "mots français", *odd_texts()]
+    kept = with_known_language(documents(spark, texts))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, *range(6, len(texts))]
+
+
 def test_known_spans_take_the_leftmost_matches_and_check_them():
     text = "a.b@c.de@f.gh 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, +1 (555) 010-2030"  # made-up data
     found = [(kind, text[a:b]) for _, a, b, kind in known_spans(text)]
