@@ -27,7 +27,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-LABELLED = re.compile(r"""([^\W\d_][\w-]{0,30})[ ]?([:=])[ ]?["']?([^\s"'<>,;]{4,200})""")
+LABELLED = re.compile(r"""([^\W\d_][\w-]{0,30})[ ]?([:=])[ ]?["']?([^\s"'<>,;]{4,})""")
 SECRET = re.compile(r"(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}")
 
 ROUNDS = 3

@@ -106,6 +106,12 @@ def test_labels_lead_to_identifiers_without_a_known_form(spark):
     assert {r.doc_id: r.text for r in clean.collect()}[8] == "use token=[SECRET] now"
 
 
+def test_long_values_after_a_label_are_masked_to_their_end(spark):
+    # Invented credentials.
+    texts = [f"use token={k:016x}ab{k}c now" for k in range(1, 9)] + [f"use token={'Xy-z.' * 1000}Q now"]
+    assert {r.doc_id: r.text for r in without_identifiers(documents(spark, texts)).collect()}[8] == "use token=[SECRET] now"
+
+
 def test_edited_benchmark_items_are_found_and_clean_texts_are_not(spark):
     items = [" ".join(words(100 + k, 30)) for k in range(5)]
     edited = items[2].split()
