@@ -1,8 +1,10 @@
 """Rebuild conversations from messages that quote each other.
 
 Lines that begin with ``>`` quote another message, lines with ``> >`` what that one had quoted, and so on.
-Each unbroken passage of one level is normalised and hashed, and a join finds the message of
-the same channel that first wrote it.  Replies then follow what they answer, without the quotes.
+The lines, neighbouring lines and paragraphs of each passage are normalised and hashed, so a quote of part
+of a message is linked too.  For every quoted piece the latest earlier message of the channel that wrote it
+is looked up, and the one that shares most with the quote is answered.  Replies then follow what they answer,
+without the quotes.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.llm.common import stored
+from jobtrail.operators.ordering import with_running_total
 
 MARKS = r"^(?:\s?>)+"
 
@@ -35,26 +38,51 @@ def with_passages(messages: DataFrame) -> DataFrame:
     )
 
 
-def passage_hash(body: Column) -> Column:
-    """The same for passages that differ only in case, spacing or line breaks; null if there is nothing in them."""
-    plain = F.trim(F.regexp_replace(F.lower(body), r"\s+", " "))
-    return F.when(plain != "", F.md5(F.encode(plain, "UTF-8")))
+def piece_hashes(body: Column) -> Column:
+    """Hashes of a passage's lines, pairs of neighbouring lines and paragraphs, and of the whole.
+
+    They are the same for pieces that differ only in case, spacing or line breaks; blank pieces have none.
+    """
+
+    def plain(text: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+    lines = F.split(body, r"\n(?:\s*\n)*")
+    pairs = F.zip_with(lines, F.slice(lines, F.lit(2), F.size(lines)), lambda a, b: F.concat(a, F.lit(" "), b))
+    pieces = F.concat(lines, F.filter(pairs, lambda p: p.isNotNull()), F.split(body, r"\n\s*\n"), F.array(body))
+    pieces = F.filter(F.transform(pieces, plain), lambda p: p != "")
+    return F.transform(F.array_distinct(pieces), lambda p: F.xxhash64(p))
 
 
 def reply_targets(messages: DataFrame) -> DataFrame:
     """(row, parent): for each message that quotes, the row of the message that it answers.
 
-    ``messages`` has row, channel, sent and passages.  A passage belongs to the first message of the channel that
-    wrote it itself.  The least nested quote that belongs to an earlier message decides, and of several such the
-    latest message.
+    ``messages`` has row, channel, sent and passages.  The least nested quotes of which an earlier message wrote
+    a piece decide.  Of the messages that were the latest to write one of their pieces, the one that wrote
+    most of them is answered, and of several such the latest.
     """
-    parts = messages.select("row", "channel", "sent", F.explode("passages").alias("p"))
-    parts = parts.select("row", "channel", "sent", "p.level", passage_hash(F.col("p.body")).alias("hash")).where("hash is not null")
-    first = F.min(F.struct("sent", "row")).alias("first")
-    written = parts.where("level = 0 AND sent is not null").groupBy(F.col("channel").alias("of"), F.col("hash").alias("own")).agg(first)
-    quoted = parts.where("level > 0").join(written, F.col("channel").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("own")))
-    closest = F.max(F.struct((-F.col("level")).alias("level"), "first.sent", "first.row")).alias("best")
-    return quoted.where("first.sent < sent").groupBy("row").agg(closest).select("row", F.col("best.row").alias("parent"))
+    hashes = F.transform("passages", lambda p: F.struct(p["level"].alias("level"), piece_hashes(p["body"]).alias("pieces")))
+    dated = stored(messages.where("sent is not null").select("row", "channel", "sent", hashes.alias("hashed")), "hashed-passages")
+    parts = dated.select("row", "channel", "sent", F.explode("hashed").alias("p"))
+    parts = parts.select("row", "channel", "sent", "p.level", F.explode("p.pieces").alias("piece")).distinct()
+    parts = parts.withColumn("own", (F.col("level") == 0).cast("long"))
+    # In this order, the number of written pieces before a quoted one is the number of the latest that may match it.
+    order = [F.col("channel"), F.col("piece"), F.col("sent"), F.col("own"), -F.col("row"), F.col("level")]
+    counted = stored(with_running_total(parts, order, "own", "before"), "counted-pieces")
+    written = counted.where("own = 1").select(
+        (F.col("before") + 1).alias("before"), "piece", F.col("channel").alias("of"), F.col("row").alias("parent")
+    )
+    found = counted.where("own = 0").join(written, ["before", "piece"]).where(F.col("channel").eqNullSafe(F.col("of")))
+
+    def pieces(level: Column) -> Column:
+        return F.flatten(F.transform(F.filter("hashed", lambda p: p["level"] == level), lambda p: p["pieces"]))
+
+    wrote = dated.select(F.col("row").alias("parent"), F.col("sent").alias("answered"), pieces(F.lit(0)).alias("wrote"))
+    rivals = found.select("row", "level", "parent").distinct().join(dated.select("row", "hashed"), "row")
+    rivals = rivals.select("row", "level", "parent", pieces(F.col("level")).alias("quoted")).join(wrote, "parent")
+    shared = F.size(F.array_intersect("quoted", "wrote"))
+    rank = F.struct((-F.col("level")).alias("level"), shared.alias("shared"), "answered", (-F.col("parent")).alias("parent"))
+    return rivals.groupBy("row").agg(F.max(rank).alias("best")).select("row", (-F.col("best.parent")).alias("parent"))
 
 
 def threads(replies: DataFrame) -> DataFrame:

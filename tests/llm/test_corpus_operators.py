@@ -234,6 +234,20 @@ def test_quotes_link_replies_and_disappear(spark):
     ]
 
 
+def test_quotes_of_parts_and_of_repeated_texts_link_replies(spark):
+    # An invented exchange: 2 quotes a paragraph of 1, 3 answers between its lines, 5 answers 4, which repeats a line of 1.
+    rows = [
+        (7, 1, "user", "Shall we meet?\nOn Monday?\n\nBring the plans."),
+        (7, 2, "user", "> Bring the plans.\nI will."),
+        (7, 3, "user", "> Shall we meet?\nYes.\n> On Monday?\nNo."),
+        (7, 4, "user", "Shall we meet?"),
+        (7, 5, "user", "> Shall we meet?\nAgain?"),
+        (7, 6, "user", "> Shall we meet?\n> On Monday?\nGladly."),
+    ]
+    found = quotations.conversations_from_quotes(spark.createDataFrame(rows, "channel long, sent long, role string, text string"))
+    assert {r.sent: r.parent for r in found.collect()} == {1: None, 2: 1, 3: 1, 4: None, 5: 4, 6: 1}
+
+
 def test_empty_tables_give_no_rows(spark):
     empty = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
