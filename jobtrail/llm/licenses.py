@@ -34,14 +34,37 @@ TEMPLATES = {
     "cc-by-4.0": "<<beginOptional>>licensed under<<endOptional>> CC BY 4.0",
     "cc-by-sa-4.0": "<<beginOptional>>licensed under<<endOptional>> CC BY-SA 4.0",
     "cc-by-nc-4.0": "<<beginOptional>>licensed under<<endOptional>> CC BY-NC 4.0",
-    "mit-notice": """<<beginOptional>>Copyright <<var;words=12>><<endOptional>> <<beginOptional>>Released under the
-        terms of the<<endOptional>> <<beginOptional>>Released under the<<endOptional>> MIT License""",
+    "mit-notice": """<<beginOptional>>Copyright <<var;words=12>><<endOptional>> Released under <<beginOptional>>the terms
+        of<<endOptional>> the MIT License""",
+    "mit-licensed": """<<beginOptional>>Copyright <<var;words=12>><<endOptional>> Licensed under <<beginOptional>>the terms
+        of<<endOptional>> the MIT License""",
     "mit-text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files <<beginOptional>>(the "Software")<<endOptional>>, to deal in <<var;words=2>>
-        without restriction""",
+        without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so,
+        subject to the following conditions: The above copyright notice and this permission notice
+        <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or substantial
+        portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+        INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+        NONINFRINGEMENT. IN NO EVENT SHALL <<var;words=20>> BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER
+        IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+        OTHER DEALINGS IN THE SOFTWARE""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted
         <<beginOptional>>(subject to the limitations in the disclaimer below)<<endOptional>> provided that the following
-        conditions are met""",
+        conditions are met: <<var;words=1>> Redistributions of source code must retain the above copyright notice, this
+        list of conditions and the following disclaimer. <<var;words=1>> Redistributions in binary form must reproduce the
+        above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution. <<beginOptional>><<var;words=1>> All advertising materials mentioning
+        features or use of this software must display the following acknowledgement: This product includes software
+        developed by <<var;words=20>><<endOptional>> <<beginOptional>><<var;words=1>> Neither the name of
+        <<var;words=20>> may be used to endorse or promote products derived from this software without specific prior
+        written permission.<<endOptional>> THIS SOFTWARE IS PROVIDED BY <<var;words=20>> "AS IS" AND ANY EXPRESS OR IMPLIED
+        WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+        PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;words=20>> BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+        EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+        LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+        CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+        SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE""",
 }
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")  # in lower-cased UTF-8: digits, letters and all beyond ASCII

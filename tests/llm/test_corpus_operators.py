@@ -194,6 +194,26 @@ def test_templates_allow_optional_and_replaceable_words_only():
     assert match("Copyright a b c released under the X License") is None and match("released under an X License") is None
 
 
+@pytest.mark.parametrize("label", ["mit-text", "bsd"])
+def test_a_license_without_its_later_terms_is_not_the_whole_one(label):
+    whole = licenses.words_of(licenses.MARKUP.sub(" ", licenses.TEMPLATES[label]))
+    template = licenses.Template(licenses.TEMPLATES[label])
+    assert template.match(whole, 0) == len(whole)
+    assert template.match(whole[:-20], 0) is None
+    assert template.match([b"no" if w == b"warranty" or w == b"disclaimed" else w for w in whole], 0) is None
+
+
+def test_a_mention_of_the_mit_license_is_no_notice():
+    templates = {k: licenses.Template(v) for k, v in licenses.TEMPLATES.items()}
+
+    def labels(text: str) -> list[str]:
+        return [n[0] for n in licenses.find_notices(licenses.words_of(text), {}, templates)]
+
+    assert labels("We compared the MIT License with others.") == []
+    assert labels("Copyright 2020 Jo Doe. Released under the MIT License") == ["mit-notice"]
+    assert labels("Licensed under the terms of the MIT License") == ["mit-licensed"]
+
+
 def test_license_report_counts_phrases(spark):
     texts = ["Under the MIT License or the mit license.", "CC BY-NC 4.0", "gnu public license", *odd_texts()]
     rows = {r.doc_id: r for r in licenses.license_report(documents(spark, texts)).collect()}
