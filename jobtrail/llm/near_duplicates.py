@@ -154,7 +154,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing, not even with others like it.  Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links) and ``kept`` (whether that is the document's own), one row per row of ``docs``.
     Every link is confirmed on whole sets.  Finding it is certain for sets of up to ``RETAINED`` shingles; of larger
-    ones at a similarity of just 0.8, about one pair in 100,000 may share too few lists to meet.
+    ones at a similarity of just 0.8, about one pair in 100,000 of like size may share too few lists to meet.  More are missed where one text holds
+    the other and their common shingles are frequent in the corpus.
     Rows without an id take part; their component is null only if no row in it has an id, and they are never ``kept``.
     """
     texts = stored(sketch_texts(docs, words), "sketches")
