@@ -59,12 +59,25 @@ def _check_compatible(found: StructType, declared: StructType, what: str) -> Non
         raise SchemaMismatchError(f"{what}: " + "; ".join(problems))
 
 
+def reading_every_value(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df``, whose ``columns`` are read in every row, whatever is used of them later.
+
+    Spark neither parses nor converts what a query has no use for, so a bad value there would pass
+    unnoticed.  The condition holds for every row, but needs all the values; Spark moves no
+    other filter below it, since it depends on the partition's number.
+    """
+    if not columns:
+        return df
+    used = F.xxhash64(*[F.col(f"`{c}`") for c in columns]) >= F.lit(-(2**63))
+    return df.where((F.spark_partition_id() >= 0) & used)
+
+
 def with_declared_columns(df: DataFrame, schema: StructType, columns: dict[str, str]) -> DataFrame:
     """``df`` with the columns of ``schema``, taken from those that ``columns`` names for them.
 
     ``columns`` leads from declared names to those of ``df``; case and position do not matter, and what
     it does not name is ignored.  A missing column is an error at once.  A value that cannot be read as
-    the declared type, or only with a loss, stops the job; it never becomes null.
+    the declared type, or only with a loss, stops the job, even if its column is not used; it never becomes null.
     """
     found = {c.lower(): c for c in df.columns}
     missing = [f"{f.name} (as {columns.get(f.name)})" for f in schema.fields if columns.get(f.name, "").lower() not in found]
@@ -83,7 +96,8 @@ def with_declared_columns(df: DataFrame, schema: StructType, columns: dict[str,
         fault = F.raise_error(F.concat(F.lit(f"column {source} is no {declared.simpleString()}: "), value.cast("string")))
         return F.when(value.isNull() | good, typed).otherwise(fault.cast(declared)).alias(name)
 
-    return df.select([read(f.name, f.dataType) for f in schema.fields])
+    converted = [f.name for f in schema.fields if df.schema[found[columns[f.name].lower()]].dataType != f.dataType]
+    return reading_every_value(df.select([read(f.name, f.dataType) for f in schema.fields]), converted)
 
 
 def read_export(
@@ -121,7 +135,8 @@ def read_source(
     ``fmt`` is any Spark source: ``parquet``, ``orc``, ``csv``, ``json`` or ``jdbc``
     (for ``jdbc``, ``path`` is the table name and ``options`` carry the url and the
     partitioning column, bounds and partition count, so the read is split across
-    executors).  The result has exactly the declared columns, in declared order.
+    executors).  The result has exactly the declared columns, in declared order.  A value
+    that cannot be read stops the job, even if its column is not used.
     """
     opts = dict(options or {})
     if fmt in ("parquet", "orc"):
@@ -131,9 +146,11 @@ def read_source(
     if fmt == "jdbc":
         df = spark.read.format("jdbc").options(dbtable=path, **opts).load()
         lowered = {c.lower(): c for c in df.columns}
-        return df.select(
+        typed = df.select(
             [F.col(lowered[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields]
         )
+        changed = [f.name for f in schema.fields if df.schema[lowered[f.name.lower()]].dataType != f.dataType]
+        return reading_every_value(typed, changed)
     opts.setdefault("mode", "FAILFAST")
     if fmt == "csv":
         opts.setdefault("header", "true")
@@ -141,7 +158,8 @@ def read_source(
         opts.setdefault("enforceSchema", "false")
         opts.setdefault("ignoreLeadingWhiteSpace", "false")
         opts.setdefault("ignoreTrailingWhiteSpace", "false")
-    return spark.read.options(**opts).schema(schema).format(fmt).load(path)
+    texts = spark.read.options(**opts).schema(schema).format(fmt).load(path)
+    return reading_every_value(texts, texts.columns)
 
 
 def table_path(data_dir: str, table: str) -> str:
