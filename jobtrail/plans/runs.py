@@ -440,6 +440,11 @@ def kmodes_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.kmodes_clusters(_timeline(spark, data_dir), seed=KMODES_SEED).assignments
 
 
+def kmodes_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The centres that a clustering of the timeline may start from, with the values drawn for them."""
+    return clustering.start_centres(_timeline(spark, data_dir), seed=KMODES_SEED)
+
+
 def representative_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     tl = _timeline(spark, data_dir)
     result = clustering.kmodes_clusters(tl, seed=KMODES_SEED)

@@ -254,3 +254,37 @@ def test_large_archive_joins_by_sort_merge_and_windows_reuse_its_partitioning(sp
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert plan.count("Exchange") == 2
+
+
+def test_huangs_start_moves_each_centre_to_its_nearest_free_tuple(spark, small_dir):
+    tl = runs.job_timeline(spark, small_dir)
+    features = clustering.DEFAULT_FEATURES
+    rows = clustering.start_centres(tl, k=30, seed=5).collect()
+    tuples = {tuple(r) for r in tl.select(*features).distinct().collect()}
+    values = [{t[i] for t in tuples} for i in range(len(features))]
+    free = set(tuples)
+    assert [r["centre"] for r in rows] == list(range(30))
+    for r in rows:
+        drawn, centre = (tuple(r[p + f] for f in features) for p in ("drawn_", ""))
+        assert all(v in known for v, known in zip(drawn, values)) and centre in free
+
+        def misses(t):
+            return sum(a != b for a, b in zip(t, drawn))
+
+        assert r["mismatches"] == misses(centre) == min(map(misses, free))
+        free.remove(centre)
+    assert clustering.start_centres(tl.repartition(7), k=30, seed=5).collect() == rows
+    assert clustering.start_centres(tl, k=30, seed=6).collect() != rows
+
+
+def test_huangs_start_draws_values_by_their_share_of_the_rows(spark):
+    df = spark.createDataFrame([("a", i % 400, 0.5) for i in range(800)] + [(None, i, None) for i in range(200)], "p string, q int, r double")
+    rows = clustering.start_centres(df, ["p", "q", "r"], k=400, seed=1).collect()
+    shares = [sum(r[c] is None for r in rows) / len(rows) for c in ("drawn_p", "drawn_r")]
+    both = sum(r["drawn_p"] is None and r["drawn_r"] is None for r in rows) / len(rows)
+    assert all(0.13 < s < 0.27 for s in shares) and both < 0.09  # a fifth of the rows each, drawn independently
+    few = clustering.start_centres(df.limit(3), ["p"], k=5).collect()
+    assert [(r["p"], r["mismatches"]) for r in few] == [("a", 0)]
+    assert clustering.start_centres(df.limit(0), ["p"]).collect() == []
+    result = clustering.kmodes_clusters(df, ["p", "r"], k=2, n_init=2, start="huang")
+    assert result.cost == 0 and set(result.centres) == {("a", 0.5), (None, None)}
