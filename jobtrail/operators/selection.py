@@ -8,9 +8,10 @@ Every predicate works on the same row; NULL never matches a range or a pattern.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators.profile import as_number, as_text, category_domain
@@ -123,6 +124,43 @@ def intersect_selections(
     return df.where(range_predicate(df, ranges or {}) & search_predicate(df, patterns or {}))
 
 
+def _selection_path(folder: str, name: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
+        raise ValueError(f"{name!r} cannot name a selection; use letters, digits, '_' and '-'")
+    return f"{folder.rstrip('/')}/{name}"
+
+
+def save_selection(df: DataFrame, folder: str, name: str) -> None:
+    """Keep the rows of ``df`` under ``name`` in ``folder``, as they are now.  A name that is taken is an error."""
+    df.write.option("compression", "zstd").parquet(_selection_path(folder, name))
+
+
+def narrow_selections(spark: SparkSession, folder: str, names: list[str], search: str = "") -> DataFrame:
+    """The rows that all the named saved selections hold and that pass ``search`` (see ``search_rows``).
+
+    Rows are the same if all columns are equal, NULL being equal to NULL; columns are matched by name.  A row comes
+    out as often as in the selection that holds it least often.  A name that was never saved is an error.
+
+    The search runs while the selections are read.  However many there are, one shuffle brings equal rows
+    together, and copies are counted before it.
+    """
+    names = list(dict.fromkeys(names))
+    if not names:
+        raise ValueError("name at least one saved selection")
+    saved = [spark.read.parquet(_selection_path(folder, n)) for n in names]
+    columns = saved[0].columns
+    for name, df in zip(names, saved):
+        if sorted(df.columns) != sorted(columns):
+            raise ValueError(f"selection {name!r} has other columns than {names[0]!r}")
+    found = [search_rows(df.select(columns), search) for df in saved]
+    if len(found) == 1:
+        return found[0]
+    held = reduce(lambda a, b: a.union(b), [df.withColumn("_selection", F.lit(i)) for i, df in enumerate(found)])
+    times = F.least(*[F.count_if(F.col("_selection") == i) for i in range(len(found))])
+    common = held.groupBy(*columns).agg(times.alias("_times")).where("_times > 0")
+    return common.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select(columns)
+
+
 def scale_features(
     df: DataFrame,
     numeric: list[str] | None = None,

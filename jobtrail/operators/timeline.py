@@ -214,6 +214,11 @@ def _pre_failure_by_sort(timeline: DataFrame, position: int, drop_failed: bool)
 
 
 def last_status_before_failure(timeline: DataFrame) -> DataFrame:
+    """``rows_before_failure`` with the report's columns, the status being named ``pre_failed``."""
+    return _as_pre_failed(rows_before_failure(timeline))
+
+
+def rows_before_failure(timeline: DataFrame) -> DataFrame:
     """For each job of ``timeline``, its last row whose status is not exactly 'failed'.
 
     ``timeline`` holds the rows of failed jobs with durations computed over all rows;
@@ -230,7 +235,7 @@ def last_status_before_failure(timeline: DataFrame) -> DataFrame:
         )
     else:
         picked = _pre_failure_by_sort(timeline, 1, drop_failed=True)
-    return _as_pre_failed(picked)
+    return picked.select(*timeline.columns)
 
 
 def penultimate_status(timeline: DataFrame) -> DataFrame:
