@@ -5,10 +5,10 @@ values are its sketch.  The sketch of the union of two sets follows from their s
 the share of it that both retain estimates the Jaccard similarity; where a sketch holds the
 whole set it is exact.
 
-Documents with equal sets form one class, and only classes are compared.  An inverted list per
-retained value leads from a class to others.  A class enters the lists of the ``ROUTES``
-of its smallest values, or rather of the rarest of them, since similar sets share most values
-in whatever order they are taken.
+Documents with equal sets form one class, and only classes are compared.  Inverted lists lead from one to
+others.  All values are put in one order, the rarest in the corpus first, and a class enters the lists of its first ones:
+``MEETINGS`` more than a similar set may lack.  So two similar sets always meet in that many lists, and seldom two strangers.  How
+rare a value is need not be known exactly, only alike everywhere, so counts in ``SLOTS`` places serve.
 
 Comparing all members of a list would take the square of a group's size.  So members are first
 compared with the list's most typical one, which joins a group of copies with few
@@ -21,33 +21,75 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from jobtrail.llm.common import broadcast_if_small, mixed, read_table, shingles, stored, word_hashes
 from jobtrail.llm.components import connected_components
 
 SKETCH = 256
-RETAINED = 32  # the smallest values of a sketch, of which lists are made
-ROUTES = 16  # of these, the rarest lead to lists
-SHARED_ROUTES = 3  # that similar sets have in common at least, if both are larger than RETAINED
-FREQUENT_SHARE = 1000  # a value is frequent if one class in so many retains it
-GLANCE = 64  # of a sketch, so much is compared at first
-LONG_LIST = 100  # members from which on a list's pairs are never written down before they are compared
-DEVIATIONS = 4.5  # an estimate may be off by so many standard deviations
+MEETINGS = 3  # fewer for sets of fewer values
+SLOTS = 1 << 22  # whatever the size of the corpus
+BLOCK = 1 << 16  # of slots, whose counts are added up together
+COUNTED_AT_ONCE = 1 << 20
+DEVIATIONS = 7  # an estimate may be off by so many standard deviations; more happens once in 10**11 pairs
 
 
 def text_key(text: str = "text") -> Column:
     return F.md5(F.encode(text, "UTF-8"))
 
 
-def sketch_texts(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, text_md5, n_shingles, set_key, smallest, sketch) of every row; two sets with one key are equal.
+def slots(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(SLOTS)).astype(np.int64)
 
-    ``smallest`` holds the first values of the sketch in full, for finding others that retain them.
-    The sketch itself only serves for estimates, so the upper halves of its values do.
+
+def value_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """In how many texts the values of each slot occur, up to the largest 32-bit number."""
+    largest = np.iinfo(np.uint32).max
+
+    def as_bytes(counts: np.ndarray) -> bytes:
+        return np.minimum(counts, largest).astype("<u4").tobytes()
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, held, size = np.zeros(SLOTS, np.int64), [np.empty(0, np.int64)], 0
+        for batch in batches:
+            for text in word_hashes(batch["text"]):
+                held.append(slots(np.unique(shingles(text, words))))
+                size += len(held[-1])
+                if size >= COUNTED_AT_ONCE:
+                    np.add.at(counts, np.concatenate(held), 1)
+                    held, size = [], 0
+        np.add.at(counts, np.concatenate([*held, np.empty(0, np.int64)]), 1)
+        group = TaskContext.get().partitionId() % 64
+        for at in range(0, SLOTS, BLOCK):
+            yield pd.DataFrame({"block": [at // BLOCK], "part": [group], "counts": [as_bytes(counts[at : at + BLOCK])]})
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(BLOCK, np.int64)
+        for counts in rows["counts"]:
+            total += np.frombuffer(counts, "<u4")
+        return rows.head(1).assign(counts=[as_bytes(total)])
+
+    # Two steps, so that no task adds up the counts of all others.
+    schema = "block int, part int, counts binary"
+    found = docs.select("text").mapInPandas(counted, schema).groupBy("block", "part").applyInPandas(added, schema)
+    blocks = {r["block"]: r["counts"] for r in found.groupBy("block").applyInPandas(added, schema).collect()}
+    return np.frombuffer(b"".join(blocks[k] for k in sorted(blocks)), "<u4") if blocks else np.zeros(SLOTS, "<u4")
+
+
+def meetings(n: Column | int) -> Column | int:
+    """In how many lists a set of ``n`` values meets every similar one at least."""
+    return F.when(n >= 2 * MEETINGS, MEETINGS).otherwise(1) if isinstance(n, Column) else MEETINGS if n >= 2 * MEETINGS else 1
+
+
+def sketch_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, text_md5, n_shingles, set_key, sketch, lists, typical) of every row; two sets with one key are equal.
+
+    The sketch only serves for estimates, so the upper halves of its values do.  ``lists`` holds the values whose
+    lists the set enters, and ``typical`` tells how common these are.
     """
+    counts = docs.sparkSession.sparkContext.broadcast(value_counts(docs, words))  # SLOTS numbers
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,45 +97,21 @@ def sketch_texts(docs: DataFrame, words: int) -> DataFrame:
             for text in word_hashes(batch["text"]):
                 values = np.unique(shingles(text, words))
                 total, odd = mixed(values).sum(dtype=np.uint64), np.bitwise_xor.reduce(mixed(~values), initial=0)
-                smallest = (values[:RETAINED] >> np.uint64(1)).astype(np.int64)
                 sketch = (values[:SKETCH] >> np.uint64(33)).astype(np.int32)
-                rows.append((len(values), f"{int(total):016x}{int(odd):016x}", smallest, sketch))
-            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "smallest", "sketch"])
+                n = len(values)
+                often = counts.value[slots(values)]
+                first = np.lexsort((values, often))[: n - -(-percent * n // 100) + meetings(n)]
+                typical = int(often[first].mean()) if n else 0
+                rows.append((n, f"{int(total):016x}{int(odd):016x}", sketch, values[first].view(np.int64), typical))
+            out = pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "lists", "typical"])
             yield out.assign(doc_id=batch["doc_id"], text_md5=batch["text_md5"])
 
     return docs.select("doc_id", "text", text_key().alias("text_md5")).mapInPandas(
         sketched,
-        "doc_id long, text_md5 string, n_shingles long, set_key string, smallest array<long>, sketch array<int>",
+        "doc_id long, text_md5 string, n_shingles long, set_key string, sketch array<int>, lists array<long>, typical long",
     )
 
 
-def routed(classes: DataFrame, similarity: float) -> DataFrame:
-    """The lists that each class enters: (node, n_shingles, typical, values), ``typical`` counting its frequent values."""
-    n_classes = classes.count()
-    values = classes.select(F.explode("smallest").alias("value"))
-    counts = values.groupBy("value").agg(F.count("*").alias("n"))
-    # At most RETAINED * FREQUENT_SHARE values can be this frequent, however many classes there are.
-    frequent = counts.where((F.col("n") > 20) & (F.col("n") * FREQUENT_SHARE >= n_classes)).collect()
-    found = sorted((r["value"], r["n"]) for r in frequent)
-    known = np.array([v for v, _ in found] + [np.iinfo(np.int64).max], np.int64)
-    often = np.array([n for _, n in found] + [0], np.int64)
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for node, size, smallest in zip(batch["node"], batch["n_shingles"], batch["smallest"]):
-                values = np.asarray(smallest, np.int64)
-                place = np.searchsorted(known, values)
-                n = np.where(known[place] == values, often[place], 0)
-                # A whole set needs no more lists than values that a similar set may lack, and one.
-                routes = ROUTES if size > RETAINED else int(size - np.ceil(similarity * size - 1e-9)) + 1
-                rows.append((node, size, int((n > 0).sum()), values[np.lexsort((values, n))][:routes]))
-            yield pd.DataFrame(rows, columns=["node", "n_shingles", "typical", "values"])
-
-    narrow = classes.select("node", "n_shingles", "smallest")
-    return narrow.mapInPandas(listed, "node long, n_shingles long, typical int, values array<long>")
-
-
 def similar_sizes(a: str, b: str, percent: int) -> Column:
     """Whether the numbers of shingles alone allow the similarity."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
@@ -120,17 +138,17 @@ def named_in(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return classes.join(broadcast_if_small(nodes), "node", "left_semi")
 
 
-def glanced(pairs: DataFrame, classes: DataFrame, percent: int, size: int = GLANCE) -> DataFrame:
-    """Those of ``pairs`` (a, b: nodes) that the first ``size`` values of their sketches leave possible."""
-    begins = classes.select("node", "n_shingles", F.slice("sketch", 1, size).alias("sketch"))
-    both = pairs.join(begins.alias("l"), F.col("a") == F.col("l.node")).join(begins.alias("r"), F.col("b") == F.col("r.node"))
-    return both.where(may_be_similar("l", "r", percent, size)).select("a", "b")
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b: nodes) that their sketches leave possible."""
+    known = classes.select("node", "n_shingles", "sketch")
+    both = pairs.join(known.alias("l"), F.col("a") == F.col("l.node")).join(known.alias("r"), F.col("b") == F.col("r.node"))
+    return both.where(may_be_similar("l", "r", percent, SKETCH)).select("a", "b")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b: nodes) for which 100 * intersection >= ``percent`` * union holds for the whole sets."""
     pairs = stored(pairs, "candidate-pairs")
-    pairs = stored(glanced(pairs, named_in(pairs, classes), percent, SKETCH), "likely-pairs")
+    pairs = stored(likely(pairs, named_in(pairs, classes), percent), "likely-pairs")
     wanted = stored(named_in(pairs, classes).select("node", "text_md5"), "compared-texts")
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,55 +171,41 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     of ``percent`` / 100 or more.  A shorter text is one shingle; one without words is linked with
     nothing, not even with others like it.  Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
     reachable over links) and ``kept`` (whether that is the document's own), one row per row of ``docs``.
-    Every link is confirmed on whole sets.  Finding it is certain for sets of up to ``RETAINED`` shingles; of larger
-    ones at a similarity of just 0.8, about one pair in 100,000 of like size may share too few lists to meet.  More are missed where one text holds
-    the other and their common shingles are frequent in the corpus.
+    Every link is found and confirmed on whole sets.
     Rows without an id take part; their component is null only if no row in it has an id, and they are never ``kept``.
     """
-    texts = stored(sketch_texts(docs, words), "sketches")
-    nodes = texts.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("least_id"),
-        F.min("text_md5").alias("text_md5"),
-        *(F.first(c).alias(c) for c in ("n_shingles", "smallest", "sketch")),
-    )
-    classes = stored(nodes.select(F.monotonically_increasing_id().alias("node"), "*"), "classes")
-    routes = stored(routed(classes, percent / 100), "routes")
-    lists = routes.select(F.explode("values").alias("value"), "node", "n_shingles", "typical")
-
-    # Every member of a list against its most typical one, if that is so in several lists.  Pairs that
-    # share a single list are mostly strangers; those that aren't meet below.
-    typical = F.max(F.struct("typical", (-F.col("node")).alias("node"), "n_shingles")).alias("best")
-    pivots = lists.groupBy("value").agg(typical, F.count("*").alias("n")).where("n > 1")
-    pivots = pivots.select("value", (-F.col("best.node")).alias("b"), "best.n_shingles")
-    pairs = lists.alias("l").join(pivots.alias("r"), "value").where((F.col("node") != F.col("b")) & similar_sizes("l", "r", percent))
-    lists_shared = pairs.groupBy(F.col("node").alias("a"), "b").agg(F.count("*").alias("n"), F.min("l.n_shingles").alias("size"))
-    pairs = lists_shared.where((F.col("n") > 1) | (F.col("size") <= RETAINED)).select("a", "b")
-    pairs = glanced(pairs, classes, percent)
+    texts = stored(sketch_texts(docs, words, percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    nodes = texts.where("n_shingles > 0").groupBy("set_key")
+    nodes = stored(nodes.agg(F.min("doc_id").alias("least_id"), F.min("row").alias("node")), "classes")
+    # One row stands for each class.
+    classes = texts.withColumnRenamed("row", "node").join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
+
+    # The lower half only parts equally typical ones.
+    rank = F.shiftleft(F.least("typical", F.lit(2**30)), 32) + F.abs(F.hash("node"))
+    lists = classes.select(F.explode("lists").alias("value"), "node", "n_shingles", rank.alias("rank"))
+    typical = lists.groupBy("value").agg(F.max_by("node", "rank").alias("typical"), F.count("*").alias("n")).where("n > 1")
+    lists = stored(lists.select("value", "node", "n_shingles").join(typical.select("value", "typical"), "value"), "lists")
+
+    met = lists.where("node <> typical").groupBy("node", "typical", "n_shingles").agg(F.count("*").alias("n"))
+    pairs = met.where(F.col("n") >= meetings(F.col("n_shingles"))).select(F.col("node").alias("a"), F.col("typical").alias("b"))
     links = confirmed(pairs, classes, docs, words, percent)
 
     # Where a list still has several components, all pairs across them but those within the largest.
     roots = connected_components(links)
     placed = lists.join(roots, "node", "left").select("value", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
     parts = placed.groupBy("value", "root").agg(F.count("*").alias("n")).groupBy("value")
-    parts = parts.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("parts"), F.sum("n").alias("members"))
-    parts = parts.where("parts > 1").select("value", F.col("most.root").alias("largest"), "members")
-    split = stored(placed.join(parts, "value").join(routes.select("node", "values"), "node"), "split-lists")
+    parts = parts.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    split = stored(placed.join(parts.select("value", F.col("most.root").alias("largest")), "value"), "split-lists")
     across = (F.col("l.value") == F.col("r.value")) & (F.col("l.root") != F.col("r.root"))
     across &= (F.col("l.node") < F.col("r.node")) | (F.col("r.root") == F.col("r.largest"))
-    ends = F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")
-    # A pair meets in several lists, and in the first of them it is compared.
-    common = F.array_intersect("l.values", "r.values")
-    least = F.when(F.least("l.n_shingles", "r.n_shingles") > RETAINED, SHARED_ROUTES).otherwise(1)
-    once = similar_sizes("l", "r", percent) & (F.size(common) >= least) & (F.array_min(common) == F.col("l.value"))
-    short = split.where(F.col("members") < LONG_LIST)
-    pairs = short.where("root <> largest").alias("l").join(short.alias("r"), across & once)
-    pairs = glanced(pairs.select(*ends), classes, percent)
-    long = split.where(F.col("members") >= LONG_LIST).join(classes.select("node", "sketch"), "node")
-    near = long.where("root <> largest").alias("l").join(long.alias("r"), across & once & may_be_similar("l", "r", percent, SKETCH))
-    pairs = pairs.union(near.select(*ends))
+    pairs = split.where("root <> largest").alias("l").join(split.alias("r"), across & similar_sizes("l", "r", percent))
+    met = pairs.groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).agg(
+        F.count("*").alias("n"), F.min(F.least("l.n_shingles", "r.n_shingles")).alias("smaller")
+    )
+    pairs = met.where(F.col("n") >= meetings(F.col("smaller"))).select("a", "b")
     roots = connected_components(links.union(confirmed(pairs, classes, docs, words, percent)))
 
-    groups = classes.join(roots, "node", "left").select("set_key", "least_id", F.coalesce("root", "node").alias("root"))
+    groups = nodes.join(roots, "node", "left").select("set_key", "least_id", F.coalesce("root", "node").alias("root"))
     least = groups.groupBy("root").agg(F.min("least_id").alias("component_id"))
     groups = groups.join(least, "root").select("set_key", "component_id")
     alone = F.col("n_shingles") == 0
