@@ -8,20 +8,20 @@ The sums over a text's words give the language.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.llm.common import read_table
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")  # vowel signs and accents of their own belong to the word
 MAX_GRAM = 4
 SAMPLE_DOCUMENTS = 2000  # about so many labelled documents of each language are learned from
 MIN_COUNT = 2  # rarer words and n-grams say nothing reliable about a language
@@ -89,7 +89,8 @@ def learn_languages(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> L
     """
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("of_lang"))
     place = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000)) / 1_000_000
-    sample = labelled.join(sizes, "lang").where(place * F.col("of_lang") < documents).select("lang", "text")
+    # One row per language, as the model itself has; the texts stay where they are.
+    sample = labelled.join(F.broadcast(sizes), "lang").where(place * F.col("of_lang") < documents).select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

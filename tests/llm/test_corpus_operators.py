@@ -14,7 +14,7 @@ from jobtrail.llm import licenses, quotations
 from jobtrail.llm.components import connected_components
 from jobtrail.llm.decontamination import find_leaks, without_leaks
 from jobtrail.llm.identifiers import identifier_report, known_spans, without_identifiers
-from jobtrail.llm.language import predicted_languages, with_known_language
+from jobtrail.llm.language import LETTERS, predicted_languages, with_known_language
 from jobtrail.llm.near_duplicates import near_duplicates, without_near_duplicates
 from jobtrail.llm.nearest import nearest_vectors
 from jobtrail.llm.packing import hilbert_keys, packed_pieces
@@ -80,6 +80,13 @@ def test_languages_of_held_out_documents(spark):
     assert kept.columns == docs.columns and kept.count() == len(texts) - 4
 
 
+def test_numerals_are_no_letters_and_words_keep_their_signs(spark):
+    assert LETTERS.findall("\u0939\u093f\u0928\u094d\u0926\u0940 caf\u0065\u0301") == ["\u0939\u093f\u0928\u094d\u0926\u0940", "caf\u0065\u0301"]
+    texts = ["10 \u00b2 \u00bd \u2460 \u2167", *(" ".join(words(k, 30)) for k in range(9))]
+    rows = predicted_languages(documents(spark, texts, langs=[None] + ["aa"] * 9)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in rows] == ["und"] + ["aa"] * 9 and rows[0].score == 0
+
+
 def test_only_texts_without_letters_go_if_no_language_is_labelled(spark):
     texts = ["some words", "mots français", *odd_texts()]
     kept = with_known_language(documents(spark, texts))
