@@ -461,12 +461,24 @@ def _slowest_order() -> list[Column]:
     ]
 
 
+def best_of_parts(rows: DataFrame, limit: int, parts: int) -> DataFrame:
+    """The ``limit`` longest rows of every part of a task, its jobs being dealt over ``parts`` parts."""
+    w = Window.partitionBy("task_id", "_part").orderBy(*_slowest_order())
+    dealt = rows.withColumn("_part", F.pmod(F.hash("job_id"), F.lit(parts)))
+    return dealt.withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= limit).select(*rows.columns)
+
+
 def slowest_statuses(report_rows: DataFrame, limit: int = 400) -> DataFrame:
     """Per task, the ``limit`` longest status rows, ranked from 1.
 
     ``row_number() <= limit`` is planned as a group limit that runs before and after
-    the shuffle, so a task with many rows ships at most ``limit`` rows per partition.
+    the shuffle, so a task with many rows ships at most ``limit`` rows per partition.  Spark
+    plans none for large limits; then the rows are ranked by parts of each task's jobs first,
+    and only the best of every part meet.
     """
+    session = report_rows.sparkSession
+    if limit > int(session.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        report_rows = best_of_parts(report_rows, limit, int(session.conf.get("spark.sql.shuffle.partitions")))
     w = Window.partitionBy("task_id").orderBy(*_slowest_order())
     ranked = report_rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
     return ranked.select("rank", *REPORT_COLUMNS)

@@ -17,6 +17,7 @@ from jobtrail.operators import (
     history,
     ordering,
     overview,
+    pages,
     profile,
     retries,
     selection,
@@ -214,6 +215,13 @@ def ordered_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.ordered_timeline(_timeline(spark, data_dir))
 
 
+def last_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last page of the timeline, longest durations first, read from a stored order."""
+    folder = fresh_output_dir(spark, "order")
+    pages.save_order(_timeline(spark, data_dir), [F.col("duration_hours").desc_nulls_last(), *ordering.timeline_row_order()], folder)
+    return pages.stored_page(spark, folder, -1)
+
+
 def sorted_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.sorted_page(_timeline(spark, data_dir), page=PAGE)
 

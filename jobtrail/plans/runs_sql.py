@@ -370,3 +370,11 @@ compared AS (
 )
 SELECT *, hours_per_job - peer_hours_per_job AS excess_hours FROM compared
 """
+
+LAST_PAGE_SQL = f"""
+WITH numbered AS (
+    SELECT row_number() OVER (ORDER BY duration_hours DESC NULLS LAST, {ordering.ORDER_SQL}) AS position, *
+    FROM ({timeline.JOB_TIMELINE_SQL})
+)
+SELECT * FROM numbered WHERE position > (SELECT (count(*) - 1) // 50 * 50 FROM numbered)
+"""

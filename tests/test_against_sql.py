@@ -21,7 +21,7 @@ JOBS = [
     "last_status_before_failure", "penultimate_status", "pre_failure_status_counts",
     "time_in_status_by_task", "site_status_hours", "status_coverage_by_task", "host_failure_hotspots", "status_transition_counts", "job_lifetimes",
     "sequence_groups", "slowest_statuses", "slowest_statuses_overall", "ordered_timeline",
-    "sorted_page", "completed_user_tasks", "task_durations", "slowest_user_tasks",
+    "sorted_page", "last_page", "completed_user_tasks", "task_durations", "slowest_user_tasks",
     "slowest_tasks_failure_drilldown", "slowest_tasks_time_in_status", "task_time_range", "task_sites", "site_jobs_in_task_window",
     "site_daily_outcomes", "site_efficiency", "site_efficiency_lenient",
     "timeline_with_site_efficiency", "site_daily_outcomes_global", "failure_report",
