@@ -31,13 +31,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 300_000) -> DataFrame:
+def broadcast_if_small(df: DataFrame, rows: int = 300_000, array: str | None = None, items: int = 2_000_000) -> DataFrame:
     """``df``, marked for a broadcast join if it has at most ``rows`` rows; beyond that, Spark shuffles.
 
     For tables of short keys that were stored, so that counting them costs nothing.  Whole texts on
-    the other side of the join then stay where they are.
+    the other side of the join then stay where they are.  If rows also carry a column ``array``, all of its
+    values together must not exceed ``items``.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    if df.limit(rows + 1).count() > rows:
+        return df
+    if array and (df.agg(F.sum(F.size(array))).first()[0] or 0) > items:
+        return df
+    return F.broadcast(df)
 
 
 def hashed(words: list[bytes], ends: list[int]) -> list[np.ndarray]:

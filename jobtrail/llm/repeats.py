@@ -24,6 +24,7 @@ CHOICES = 128  # strings per window of which one becomes its anchor; a power of
 CONTEXT = LENGTH - CHOICES + 1
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
+HELD_BYTES = 1 << 20  # of texts, whose hashes are returned together
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -31,6 +32,14 @@ def text_key() -> Column:
     return F.md5(F.encode("text", "UTF-8"))
 
 
+def few_at_a_time(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in pieces whose texts have about ``HELD_BYTES`` together, or one longer text."""
+    for batch in batches:
+        piece = batch["text"].str.len().cumsum() // HELD_BYTES
+        for _, rows in batch.groupby(piece, sort=False):
+            yield rows
+
+
 class Hashes:
     """Hashes of any substring of some bytes, from running sums."""
 
@@ -75,7 +84,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     keyed = docs.where("text is not null").select(text_key().alias("text_md5"), "text")
 
     def marked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             runs = [anchored_runs(t.encode("utf-8", "surrogatepass")) for t in batch["text"]]
             out = pd.DataFrame(runs, columns=["anchors", "runs", "first", "last"])
             yield out.assign(text_md5=batch["text_md5"].to_numpy())
@@ -90,16 +99,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = stored(found, "shared-runs")
 
     def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in few_at_a_time(batches):
             rows = []
-            for text, runs in zip(batch["text"], batch["found"]):
-                at = [np.arange(r["first"], r["last"] + 1) for r in runs if r["varied"]]
-                at = np.concatenate(at) if at else np.empty(0, np.int64)
-                hashes = Hashes(text.encode("utf-8", "surrogatepass")).of(at, at + LENGTH) if len(at) else at
+            for text, first, last in zip(batch["text"], batch["first"], batch["last"]):
+                at = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, last)])
+                hashes = Hashes(text.encode("utf-8", "surrogatepass")).of(at, at + LENGTH)
                 rows.append((at.astype(np.int32), hashes.view(np.int64)))
             yield pd.DataFrame(rows, columns=["at", "hashes"]).assign(text_md5=batch["text_md5"].to_numpy())
 
-    varied = keyed.join(broadcast_if_small(found.where(F.exists("found", lambda r: r["varied"]))), "text_md5")
+    # Plain arrays of numbers take a small part of what structs do.
+    varied = found.select("text_md5", F.filter("found", lambda r: r["varied"]).alias("v")).where(F.size("v") > 0)
+    varied = varied.select("text_md5", F.col("v.first").alias("first"), F.col("v.last").alias("last"))
+    varied = keyed.join(broadcast_if_small(varied, array="first"), "text_md5")
     windows = stored(varied.mapInPandas(opened, "text_md5 string, at array<int>, hashes array<long>"), "single-windows")
     twice = windows.select(F.explode("hashes").alias("hashes")).groupBy("hashes").agg(F.count("*").alias("n")).where("n > 1")
     single = windows.dropDuplicates(["text_md5"]).select("text_md5", F.explode(F.arrays_zip("at", "hashes")).alias("w"))
@@ -132,7 +143,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
     removed runs) and ``kept_sha256`` (of the bytes that stay), one row per row of ``docs``.  A null text counts
     as empty; ids may be null or repeat; other columns are not read.
     """
-    spans = broadcast_if_small(repeated_spans(docs))
+    spans = broadcast_if_small(repeated_spans(docs), array="spans")
     rows = docs.select("doc_id", "text", text_key().alias("text_md5")).join(spans, "text_md5", "left")
 
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")

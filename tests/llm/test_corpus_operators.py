@@ -186,7 +186,8 @@ def test_repeats_equal_brute_force(spark):
         for k in range(len(t) - 399):
             if starts[t[k : k + 400]] > 1:
                 gone[k : k + 400] = True
-        assert (rows[n].n_bytes, rows[n].n_removed) == (len(t), gone.sum())
+        n_spans = int(np.sum(gone & ~np.append(False, gone[:-1])))
+        assert (rows[n].n_bytes, rows[n].n_removed, rows[n].n_spans) == (len(t), gone.sum(), n_spans)
         assert rows[n].kept_sha256 == hashlib.sha256(np.frombuffer(t, np.uint8)[~gone].tobytes()).hexdigest()
 
 
