@@ -78,6 +78,15 @@ def anchored_runs(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return least[first].view(np.int64), hashes.of(first, last + LENGTH).view(np.int64), first, last
 
 
+def first_of_each_text(table: DataFrame) -> DataFrame:
+    """(text_md5, number) of one row per text of a stored table that has both."""
+    return stored(table.groupBy("text_md5").agg(F.min("number").alias("number")), "different-texts")
+
+
+def rows_numbered(table: DataFrame, numbers: DataFrame) -> DataFrame:
+    return table.join(broadcast_if_small(numbers.select("number")), "number", "left_semi")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(text_md5, spans) of each different text with bytes that lie in a string of ``LENGTH`` bytes that also
     starts elsewhere; ``spans`` are (start, stop) in bytes, sorted and apart from each other."""
@@ -89,14 +98,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             out = pd.DataFrame(runs, columns=["anchors", "runs", "first", "last"])
             yield out.assign(text_md5=batch["text_md5"].to_numpy())
 
-    marks = stored(keyed.mapInPandas(marked, "text_md5 string, anchors array<long>, runs array<long>, first array<int>, last array<int>"), "anchors")
+    marks = keyed.mapInPandas(marked, "text_md5 string, anchors array<long>, runs array<long>, first array<int>, last array<int>")
+    # Numbers go through the shuffles in place of the texts' longer keys.
+    marks = stored(marks.withColumn("number", F.monotonically_increasing_id()), "anchors")
+    texts = first_of_each_text(marks)
     each = marks.select(F.explode(F.arrays_zip("anchors", "runs")).alias("m")).groupBy("m.anchors", "m.runs").agg(F.count("*").alias("n"))
     total = each.groupBy("anchors").agg(F.sum("n").alias("total"), F.count("*").alias("kinds")).where("total > 1")
     shared = each.join(total, "anchors").select("anchors", "runs", (F.col("n") > 1).alias("whole"), (F.col("kinds") > 1).alias("varied"))
-    places = marks.dropDuplicates(["text_md5"]).select("text_md5", F.explode(F.arrays_zip("anchors", "runs", "first", "last")).alias("m"))
-    places = places.select("text_md5", "m.*").join(shared, ["anchors", "runs"])
-    found = places.groupBy("text_md5").agg(F.collect_list(F.struct("first", "last", "whole", "varied")).alias("found"))
-    found = stored(found, "shared-runs")
+    places = rows_numbered(marks, texts).select("number", F.explode(F.arrays_zip("anchors", "runs", "first", "last")).alias("m"))
+    places = places.select("number", "m.*").join(shared, ["anchors", "runs"])
+    found = places.groupBy("number").agg(F.collect_list(F.struct("first", "last", "whole", "varied")).alias("found"))
+    found = stored(found.join(texts, "number").drop("number"), "shared-runs")
 
     def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in few_at_a_time(batches):
@@ -111,10 +123,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     varied = found.select("text_md5", F.filter("found", lambda r: r["varied"]).alias("v")).where(F.size("v") > 0)
     varied = varied.select("text_md5", F.col("v.first").alias("first"), F.col("v.last").alias("last"))
     varied = keyed.join(broadcast_if_small(varied, array="first"), "text_md5")
-    windows = stored(varied.mapInPandas(opened, "text_md5 string, at array<int>, hashes array<long>"), "single-windows")
+    windows = varied.mapInPandas(opened, "text_md5 string, at array<int>, hashes array<long>")
+    windows = stored(windows.withColumn("number", F.monotonically_increasing_id()), "single-windows")
+    texts = first_of_each_text(windows)
     twice = windows.select(F.explode("hashes").alias("hashes")).groupBy("hashes").agg(F.count("*").alias("n")).where("n > 1")
-    single = windows.dropDuplicates(["text_md5"]).select("text_md5", F.explode(F.arrays_zip("at", "hashes")).alias("w"))
-    single = single.select("text_md5", "w.*").join(twice, "hashes").groupBy("text_md5").agg(F.collect_list("at").alias("at"))
+    single = rows_numbered(windows, texts).select("number", F.explode(F.arrays_zip("at", "hashes")).alias("w"))
+    single = single.select("number", "w.*").join(twice.select("hashes"), "hashes").groupBy("number").agg(F.collect_list("at").alias("at"))
+    single = single.join(texts, "number").drop("number")
 
     @F.pandas_udf("array<struct<start:int,stop:int>>")
     def merged(whole: pd.Series, single: pd.Series) -> pd.Series:
