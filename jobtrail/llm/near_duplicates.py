@@ -12,7 +12,8 @@ rare a value is need not be known exactly, only alike everywhere, so counts in `
 
 Comparing all members of a list would take the square of a group's size.  So members are first
 compared with the list's most typical one, which joins a group of copies with few
-comparisons.  After that, only classes that ended up in different components are compared.
+comparisons.  After that, only classes that ended up in different components are compared, and of the values
+they share only those count that come early enough in both for similar sets.
 """
 
 from __future__ import annotations
@@ -132,6 +133,18 @@ def may_be_similar(a: str, b: str, percent: int, size: int) -> Column:
     return similar_sizes(a, b, percent) & (common >= F.when(larger <= size, whole).otherwise(sampled))
 
 
+def early_enough(a: str, b: str, percent: int) -> Column:
+    """Whether a value that two sets share can be one of the first that similar sets of their sizes have in common.
+
+    ``a`` and ``b`` are the aliases of rows with n_shingles and place, the value's position in the set's own order.  Similar
+    sets share so many values that the last of them must follow the first ones.  Sets that only share a
+    passage share its values too late.
+    """
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    after = F.ceil(percent * (sizes[0] + sizes[1]) / (100 + percent)) - meetings(F.least(*sizes))
+    return (F.col(f"{a}.place") < sizes[0] - after) & (F.col(f"{b}.place") < sizes[1] - after)
+
+
 def named_in(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows of ``classes`` that occur in ``pairs``, a stored table."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -182,9 +195,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # The lower half only parts equally typical ones.
     rank = F.shiftleft(F.least("typical", F.lit(2**30)), 32) + F.abs(F.hash("node"))
-    lists = classes.select(F.explode("lists").alias("value"), "node", "n_shingles", rank.alias("rank"))
+    lists = classes.select(F.posexplode("lists").alias("place", "value"), "node", "n_shingles", rank.alias("rank"))
     typical = lists.groupBy("value").agg(F.max_by("node", "rank").alias("typical"), F.count("*").alias("n")).where("n > 1")
-    lists = stored(lists.select("value", "node", "n_shingles").join(typical.select("value", "typical"), "value"), "lists")
+    lists = stored(lists.drop("rank").join(typical.select("value", "typical"), "value"), "lists")
 
     met = lists.where("node <> typical").groupBy("node", "typical", "n_shingles").agg(F.count("*").alias("n"))
     pairs = met.where(F.col("n") >= meetings(F.col("n_shingles"))).select(F.col("node").alias("a"), F.col("typical").alias("b"))
@@ -192,13 +205,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Where a list still has several components, all pairs across them but those within the largest.
     roots = connected_components(links)
-    placed = lists.join(roots, "node", "left").select("value", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
+    placed = lists.join(roots, "node", "left").select("value", "place", "node", "n_shingles", F.coalesce("root", "node").alias("root"))
     parts = placed.groupBy("value", "root").agg(F.count("*").alias("n")).groupBy("value")
     parts = parts.agg(F.max(F.struct("n", "root")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
     split = stored(placed.join(parts.select("value", F.col("most.root").alias("largest")), "value"), "split-lists")
     across = (F.col("l.value") == F.col("r.value")) & (F.col("l.root") != F.col("r.root"))
     across &= (F.col("l.node") < F.col("r.node")) | (F.col("r.root") == F.col("r.largest"))
-    pairs = split.where("root <> largest").alias("l").join(split.alias("r"), across & similar_sizes("l", "r", percent))
+    pairs = split.where("root <> largest").alias("l").join(split.alias("r"), across & similar_sizes("l", "r", percent) & early_enough("l", "r", percent))
     met = pairs.groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("l.n_shingles", "r.n_shingles")).alias("smaller")
     )
