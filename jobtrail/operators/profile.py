@@ -4,12 +4,14 @@ These are the statistics a column explorer shows before drawing its axes.  They
 generic: every operator takes the table and the names of its group and feature columns.
 Features are brought into one long (group, feature, value) table with ``unpivot``, so
 each statistic is a single grouped aggregation that Spark computes partially on every
-partition.  The exact median comes from running counts over the different values (see
-``ordering``), so neither a group nor a value that holds most rows fills one task.
+partition.  For the exact median a sketch finds out between which values it lies, and running
+counts over these (see ``ordering``) lead to it, so neither a group nor a value that holds most
+rows fills one task.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,7 +25,9 @@ from pyspark.sql.types import (
 
 from jobtrail.functions.columns import epoch_micros, ts_text
 from jobtrail.operators.ordering import rank_within, with_global_position, with_running_total
+from jobtrail.session import cut_lineage
 
+BROADCAST_GROUPS = 100_000  # a group's bracket takes some tens of bytes and its key
 CROWDED_AT = 26  # A text axis with this many distinct values or more is too crowded to label.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
@@ -91,37 +95,61 @@ def group_sizes(df: DataFrame, group_col: str = "status", within: str | None = N
     )
 
 
-def _stats_with_exact_median(long: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows, bounds, mean, sample deviation and exact median (the middle value, or the mean of two) per ``keys``.
+def _bracketed_medians(long: DataFrame, keys: list[str], brackets: DataFrame) -> DataFrame:
+    """``brackets`` with ``median_value``, which is null where the middle lies outside ``_low`` to ``_high``.
 
-    Equal values are counted first, where they are read, so a value that most rows share is one row from then
-    on.  Running counts over the different values, in order across the cluster, lead to the middle ones.
-    Nulls count as rows only.
+    Values in the bracket are counted one by one, those below it together; only these counts are sorted.
     """
-    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    order = [*[F.col(k).asc_nulls_first() for k in keys], F.col("value").asc()]
-    placed = with_running_total(counts, order, "_n", "_before")
-    present = F.col("value").isNotNull()
-    stats = placed.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
-        F.min(F.when(present, F.col("_before"))).alias("_start"),
-        F.coalesce(F.sum(F.when(present, F.col("_n"))), F.lit(0)).alias("_valid"),
-        F.sum("_n").alias("rows"),
-        F.min("value").alias("min_value"),
-        F.try_divide(F.sum(F.col("value") * F.col("_n")), F.sum(F.when(present, F.col("_n"))).cast("double")).alias("mean_value"),
-        F.max("value").alias("max_value"),
-    )
+    few = brackets.count() <= BROADCAST_GROUPS
+    named = brackets.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_valid", "_low", "_high")
     same_group = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    inside = long.join(F.broadcast(named) if few else named, same_group).where(F.col("value") <= F.col("_high"))
+    value = F.when(F.col("value") >= F.col("_low"), F.col("value"))
+    counts = inside.groupBy(*keys, "_valid", value.alias("value")).agg(F.count(F.lit(1)).alias("_n"))
+    order = [*[F.col(k).asc_nulls_first() for k in keys], F.col("value").asc_nulls_first()]
+    placed = with_running_total(counts, order, "_n", "_before")
+    starts = placed.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(F.min("_before").alias("_start"))
     start = F.col("_before") - F.col("_start")
 
     def value_at(place: Column) -> Column:
-        return F.max(F.when(present & (start <= place) & (place < start + F.col("_n")), F.col("value")))
+        return F.max(F.when((start <= place) & (place < start + F.col("_n")), F.col("value")))
 
     middle = value_at(F.floor((F.col("_valid") - 1) / 2)) + value_at(F.floor(F.col("_valid") / 2))
-    squares = F.sum(F.col("_n") * F.pow(F.col("value") - F.col("mean_value"), 2))
-    return placed.join(stats, same_group).groupBy(*keys, "rows", "_valid", "min_value", "mean_value", "max_value").agg(
-        (middle / 2).alias("median_value"),
-        F.sqrt(F.try_divide(squares, (F.col("_valid") - 1).cast("double"))).alias("stddev_value"),
-    )
+    medians = placed.join(starts, same_group).groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    return brackets.join(medians.agg((middle / 2).alias("median_value")), same_group, "left").select(*brackets.columns, "median_value")
+
+
+def _stats_with_exact_median(long: DataFrame, keys: list[str], accuracy: int = 10_000, margin: float = 3.0) -> DataFrame:
+    """Rows, bounds, mean, sample deviation and exact median (the middle value, or the mean of two) per ``keys``.
+
+    A quantile sketch of each group, made with the other statistics, brackets the middle by ``margin`` times its
+    rank error of ``1 / accuracy``.  Then only the few values in the bracket are counted and sorted.  Should a middle lie outside,
+    that group's values are all counted.  Nulls count as rows only.
+    """
+    ends = [max(0.0, 0.5 - margin / accuracy), min(1.0, 0.5 + margin / accuracy)]
+    held = long.persist(StorageLevel.MEMORY_AND_DISK)  # read for the sketches and for the counts
+    try:
+        stats = held.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("value").alias("_valid"),
+            F.min("value").alias("min_value"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+            F.stddev_samp("value").alias("stddev_value"),
+            F.percentile_approx("value", F.array(*[F.lit(e) for e in ends]), accuracy).alias("_ends"),
+        )
+        # In a group of few rows the two middle values may lie further apart than the sketch's ranks.
+        small = F.col("_valid") <= accuracy
+        low, high = F.when(small, F.col("min_value")).otherwise(F.col("_ends")[0]), F.when(small, F.col("max_value")).otherwise(F.col("_ends")[1])
+        stats = cut_lineage(stats.select("*", low.alias("_low"), high.alias("_high")))
+        found = _bracketed_medians(held, keys, stats)
+        missed = F.col("median_value").isNull() & (F.col("_valid") > 0)
+        if found.where(missed).head(1):
+            whole = found.where(missed).drop("median_value").withColumn("_low", F.col("min_value")).withColumn("_high", F.col("max_value"))
+            found = found.where(~missed).union(_bracketed_medians(held, keys, cut_lineage(whole)))
+    finally:
+        held.unpersist()
+    return found
 
 
 def group_numeric_stats(
@@ -135,8 +163,8 @@ def group_numeric_stats(
     """Per group and numeric feature: rows, min, mean, max, median and sample deviation.
 
     NULL counts as 0 (``nulls_as_zero``); a one-row group has a NULL deviation.  With
-    ``approximate_median`` the median comes from a mergeable quantile sketch instead of
-    counts of equal values: one pass, rank error about ``rows / accuracy``.
+    ``approximate_median`` the median comes from a mergeable quantile sketch alone:
+    one pass, rank error about ``rows / accuracy``.
     """
     cols = cols or ["duration_hours", "status_level", "attempt"]
 
