@@ -103,6 +103,11 @@ def search_rows(df: DataFrame, search: str) -> DataFrame:
     return df.where(reduce(lambda a, b: a & b, preds, _true()))
 
 
+def cell_matches(text: Column, pattern: str) -> Column:
+    """Whether ``pattern`` matches part of a cell's text, ignoring case; NULL matches nothing."""
+    return F.coalesce(text.rlike("(?iu)" + pattern), F.lit(False))
+
+
 def search_patterns(df: DataFrame, search: str) -> DataFrame:
     """Rows where each of the regular expressions in ``search`` matches part of some cell, ignoring case.
 
@@ -111,8 +116,7 @@ def search_patterns(df: DataFrame, search: str) -> DataFrame:
     """
 
     def matches(pattern: str) -> Column:
-        cells = [F.coalesce(as_text(df, c).rlike("(?iu)" + pattern), F.lit(False)) for c in df.columns]
-        return reduce(lambda a, b: a | b, cells)
+        return reduce(lambda a, b: a | b, [cell_matches(as_text(df, c), pattern) for c in df.columns])
 
     return df.where(reduce(lambda a, b: a & b, [matches(p) for p in search.split(" ") if p], _true()))
 

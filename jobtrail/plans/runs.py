@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators import (
+    cells,
     clustering,
     errors,
     history,
@@ -433,6 +434,13 @@ def pattern_row_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.search_patterns(_exploration(spark, data_dir), EXPLORER_SEARCH_PATTERNS)
 
 
+def stored_row_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``pattern_row_search`` on rows stored for many searches, with a dictionary of their cells."""
+    folder = fresh_output_dir(spark, "cells")
+    cells.save_cells(_exploration(spark, data_dir), folder)
+    return cells.search_cells(spark, folder, EXPLORER_SEARCH_PATTERNS)
+
+
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.scale_features(_timeline(spark, data_dir))
 

@@ -11,7 +11,7 @@ from oracle import assert_same_rows
 SQL_HOMES = [runs_sql, timeline, tasks, sites, overview]
 
 # Jobs whose statement in the homes above has a different name.
-RENAMED = {"failure_report": "FAILED_TIMELINE_SQL"}
+RENAMED = {"failure_report": "FAILED_TIMELINE_SQL", "stored_row_search": "PATTERN_ROW_SEARCH_SQL"}
 
 JOBS = [
     "load_status_log", "load_archived_jobs", "load_production_tasks", "task_jobs", "flag_scouts",
@@ -31,7 +31,7 @@ JOBS = [
     "cohort_group_sizes", "select_features", "range_filter", "category_range_filter",
     "search_columns", "search_rows", "scale_features", "intersect_selections",
     "attempt_chains", "failure_cost_by_error", "error_message_groups", "site_failure_streaks", "stalled_jobs",
-    "site_running_load", "pattern_row_search", "slow_task_diagnosis",
+    "site_running_load", "pattern_row_search", "stored_row_search", "slow_task_diagnosis",
 ]
 
 
