@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.operators import (
+    audit,
     cells,
     clustering,
+    competition,
+    critical_chain,
     errors,
+    failure_patterns as patterns,
     history,
     ordering,
     overview,
@@ -356,6 +360,26 @@ def timeline_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.timeline_records_export(_log(spark, data_dir), _jobs(spark, data_dir), out)
 
 
+# Causes
+
+
+def task_critical_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return critical_chain.task_critical_chain(_log(spark, data_dir), _jobs(spark, data_dir), readers.retries_from_dir(spark, data_dir))
+
+
+def queue_slot_holders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return competition.queue_slot_holders(_timeline(spark, data_dir), tasks.slowest_user_tasks(_tasks(spark, data_dir)))
+
+
+def failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.failure_patterns(_log(spark, data_dir), _jobs(spark, data_dir))
+
+
+def job_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = readers.read_source(spark, readers.table_path(data_dir, readers.STATUS_LOG_TABLE), readers.STATUS_LOG_SCHEMA)
+    return audit.job_record_audit(log, _jobs(spark, data_dir), _tasks(spark, data_dir), readers.retries_from_dir(spark, data_dir))
+
+
 # Profiles
 
 

@@ -7,7 +7,7 @@ distributed plans.  Tests compare every job with its statement.
 
 from __future__ import annotations
 
-from jobtrail.operators import errors, ordering, retries, sites, stays, tasks, timeline
+from jobtrail.operators import audit, competition, critical_chain, errors, failure_patterns, ordering, retries, sites, stays, tasks, timeline
 from jobtrail.plans.runs import LARGE_TASK_ID, PAGE, SITE_SPAN, STALLED_AT
 
 TL = timeline.over_timeline
@@ -342,6 +342,10 @@ ERROR_MESSAGE_GROUPS_SQL = errors.ERROR_MESSAGE_GROUPS_SQL
 SITE_FAILURE_STREAKS_SQL = errors.failure_streaks_sql(f"SELECT job_id, {_SIGNATURE_SQL} AS error_signature FROM archived_jobs")
 STALLED_JOBS_SQL = stays.stalled_jobs_sql(STALLED_AT, timeline.TIMELINE_ORDER_SQL)
 SITE_RUNNING_LOAD_SQL = stays.running_load_sql(timeline.JOB_TIMELINE_SQL)
+TASK_CRITICAL_CHAIN_SQL = critical_chain.critical_chain_sql(timeline.JOB_TIMELINE_SQL)
+QUEUE_SLOT_HOLDERS_SQL = competition.slot_holders_sql(timeline.JOB_TIMELINE_SQL, tasks.SLOWEST_USER_TASKS_SQL)
+FAILURE_PATTERNS_SQL = failure_patterns.failure_patterns_sql(timeline.TIMELINE_ORDER_SQL)
+JOB_RECORD_AUDIT_SQL = audit.job_record_audit_sql(ERROR_SIGNATURE_SQL, timeline.TIMELINE_ORDER_SQL)
 
 
 def _pattern_sql(pattern: str) -> str:

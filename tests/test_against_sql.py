@@ -32,6 +32,7 @@ JOBS = [
     "search_columns", "search_rows", "scale_features", "intersect_selections",
     "attempt_chains", "failure_cost_by_error", "error_message_groups", "site_failure_streaks", "stalled_jobs",
     "site_running_load", "pattern_row_search", "stored_row_search", "slow_task_diagnosis",
+    "task_critical_chain", "queue_slot_holders", "failure_patterns", "job_record_audit",
 ]
 
 
