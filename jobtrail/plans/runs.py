@@ -17,6 +17,7 @@ from jobtrail.operators import (
     clustering,
     competition,
     critical_chain,
+    early_warning,
     errors,
     failure_patterns as patterns,
     history,
@@ -375,6 +376,10 @@ def failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.failure_patterns(_log(spark, data_dir), _jobs(spark, data_dir))
 
 
+def failure_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return early_warning.failure_early_warning(_log(spark, data_dir), _jobs(spark, data_dir))
+
+
 def job_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     log = readers.read_source(spark, readers.table_path(data_dir, readers.STATUS_LOG_TABLE), readers.STATUS_LOG_SCHEMA)
     return audit.job_record_audit(log, _jobs(spark, data_dir), _tasks(spark, data_dir), readers.retries_from_dir(spark, data_dir))
