@@ -1,7 +1,8 @@
 """Find benchmark items that have leaked into training text, word for word or edited.
 
-All word trigrams of an item are its seeds.  Choosing the rare ones would miss edited copies: where
-an exact copy stands too, the rarest trigrams are those that the edits destroyed.  Passages of documents
+Seeds are word trigrams.  The commonest quarter of an item's trigrams, such as "which of the", are left out,
+as they would join every passage to every item.  A copy that keeps more than that many trigrams always
+holds a seed, whatever was edited and however many other copies stand in the corpus.  Passages of documents
 around a seed are joined to the seed's items, and a Smith-Waterman alignment of the words scores how much
 of the item the passage holds, in order, despite replaced, missing and added words.
 """
@@ -12,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtrail.llm.common import broadcast_if_small, read_table, shingles, stored, word_hashes
 
 SEED_WORDS = 3
+COMMON_SHARE = 4  # one of so many trigrams of an item may be too common for a seed
 MIN_SCORE = 0.5
 FILTER_BITS = 24  # the filter of seeds takes 2 MB, however many seeds there are
 MATCH, OTHER = 2, -1  # score of an equal word, and of a replaced, missing or added one
@@ -40,6 +42,20 @@ def passes(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (bits.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
+def rare_seeds(seeds: DataFrame, passages: DataFrame) -> DataFrame:
+    """The rows of ``seeds`` (item, seed) without those that most of ``passages`` (column seeds) hold.
+
+    Of an item's trigrams, the commonest go, one in ``COMMON_SHARE`` less one.
+    """
+    counts = passages.select(F.explode("seeds").alias("seed")).groupBy("seed").agg(F.count("*").alias("n"))
+    item = Window.partitionBy("item")
+    place = F.row_number().over(item.orderBy(F.desc("n"), "seed"))
+    ranked = seeds.join(counts, "seed").withColumn("place", place)
+    # Trigrams in no passage find nothing; they count as the rarest.
+    sizes = seeds.groupBy("item").agg(F.floor(F.count("*") / COMMON_SHARE).alias("common"))
+    return ranked.join(sizes, "item").where("place >= common").select("item", "seed")
+
+
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Best local alignment of each item with its passage: the score, and the passage's words up to its end.
 
@@ -104,6 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", min_s
         passages, f"key {kind}, start long, words array<long>, seeds array<long>"
     )
     found = stored(found.select(F.monotonically_increasing_id().alias("passage"), "*"), "seeded-passages")
+    seeds = stored(rare_seeds(seeds, found), "rare-seeds")
     pairs = found.select("passage", F.explode("seeds").alias("seed")).join(broadcast_if_small(seeds), "seed").select("passage", "item").distinct()
     pairs = pairs.join(items.select("item", "item_id", "item_words"), "item").join(found.drop("seeds"), "passage")
 

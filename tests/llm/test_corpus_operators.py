@@ -12,7 +12,7 @@ import pytest
 from corpus import documents, odd_texts, words
 from jobtrail.llm import licenses, quotations
 from jobtrail.llm.components import connected_components
-from jobtrail.llm.decontamination import find_leaks, without_leaks
+from jobtrail.llm.decontamination import find_leaks, rare_seeds, without_leaks
 from jobtrail.llm.identifiers import identifier_report, known_spans, without_identifiers
 from jobtrail.llm.language import LETTERS, predicted_languages, with_known_language
 from jobtrail.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -139,6 +139,39 @@ def test_edited_copies_are_found_beside_exact_ones(spark):
     assert {r.doc_id: r.score for r in find_leaks(documents(spark, texts), benchmark).collect()} == {0: 1, 1: 0.75}
 
 
+def test_trigrams_that_all_passages_share_are_no_seeds(spark):
+    """Each of 20 items has the common trigram 0 and seven of its own, of which one is in a passage."""
+    seeds = spark.createDataFrame([(i, s) for i in range(20) for s in (0, *range(10 * i + 1, 10 * i + 8))], "item long, seed long")
+    passages = spark.createDataFrame([([0, 10 * i + 1],) for i in range(20)], "seeds array<long>")
+    assert {tuple(r) for r in rare_seeds(seeds, passages).collect()} == {(i, 10 * i + 1) for i in range(20)}
+
+
+def test_leaks_equal_brute_force(spark):
+    """Every document is aligned with every item by a plain table of scores."""
+    draw = random.Random(5)
+    items = [["which", "of", "the", *words(400 + k, 15 + k)] for k in range(8)]
+    texts = [words(500 + k, 60) + ["which", "of", "the"] for k in range(30)]
+    for text in texts[:20]:  # copies with up to three words changed, for the test
+        copy = list(draw.choice(items))
+        for _ in range(draw.randint(0, 3)):
+            copy[draw.randrange(len(copy))] = "changed"
+        text[30:30] = copy
+
+    def score(item, text):
+        row, best = [0] * (len(text) + 1), 0
+        for word in item:
+            new = [0]
+            for k, other in enumerate(text):
+                new.append(max(0, row[k] + (2 if word == other else -1), row[k + 1] - 1, new[k] - 1))
+            row, best = new, max(best, *new)
+        return best / (2 * len(item))
+
+    want = {(d, i): s for d, text in enumerate(texts) for i, item in enumerate(items) if (s := score(item, text)) >= 0.5}
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = find_leaks(documents(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert len(want) >= 20 and {(r.doc_id, r.item_id): r.score for r in found} == want
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, 100 + k) for k in range(1, 20)] + [(5, 5)]
     roots = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
