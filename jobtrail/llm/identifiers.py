@@ -1,8 +1,9 @@
-"""Find personal data: fixed patterns first, then labels that the found data teach.
+"""Find personal data: fixed patterns first, then contexts that the found data teach.
 
 Addresses, card and phone numbers have forms of their own and are found directly.  Other
 identifiers, such as an account name or a password, are only known by what stands before
-them: ``login=``, ``token: "``.  Such labels are learned from the corpus.  Every value that
+them: ``login=``, ``token: "`` or, in running text, the last one to three words ("my login is").
+Such labels are learned from the corpus.  After plain words, only words that hold letters and digits count.  Every value that
 follows a label is a node of a graph, and so is the label.  Values with a known form are
 the seeds.  Scores pass from values to their labels and on to the labels' other values for
 a few rounds, and the values of labels that end up trusted are personal data too, whatever
@@ -28,6 +29,9 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LABELLED = re.compile(r"""([^\W\d_][\w-]{0,30})[ ]?([:=])[ ]?["']?([^\s"'<>,;]{4,})""")
+NUMBERED = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")  # a word with a digit
+EDGES = "\"'()<>[]{},;.!?"
+MIN_LENGTH = 6  # of an identifier after plain words
 SECRET = re.compile(r"(?=[a-f]*[0-9])(?=[0-9]*[a-f])[0-9a-f]{16,}")
 
 ROUNDS = 3
@@ -87,6 +91,39 @@ def labelled_values(text: str, known: list[tuple[int, int, int, str]]) -> list[t
     return found
 
 
+def words_before(text: str, end: int) -> list[str]:
+    """The last three words before ``end``, or fewer at the text's start, in lower case."""
+    size = 64
+    while True:
+        words = text[max(0, end - size) : end].split()
+        if len(words) > 3 or size >= end:
+            return [w.lower() for w in words[-3:]]
+        size *= 2
+
+
+def values_after_words(text: str, known: list[tuple[int, int, int, str]], labelled: list[tuple]) -> list[tuple]:
+    """Known data and words of letters and digits, once for each run of one to three words before them.
+
+    Has the form of ``labelled_values``; a space ends the label.  Words that touch a labelled value are left out.
+    """
+    taken = sorted([s[1:3] for s in known] + [v[3:5] for v in labelled])
+    values, at, reached = [s[1:] for s in known], 0, 0
+    for m in NUMBERED.finditer(text):
+        word = m.group().strip(EDGES)
+        start = m.start() + m.group().find(word)
+        while at < len(taken) and taken[at][0] < start + len(word):
+            reached, at = max(reached, taken[at][1]), at + 1
+        if reached <= start and len(word) >= MIN_LENGTH and not set(word) & set(":=/") and any(map(str.isalpha, word)):
+            values.append((start, start + len(word), "secret" if SECRET.fullmatch(word) else None))
+    found = []
+    for start, stop, kind in values:
+        first = len(text[:start].rstrip(EDGES)) if start and text[start - 1] in EDGES else start
+        if first and text[first - 1].isspace():
+            words = words_before(text, first)
+            found += [(" ".join(words[-k:]) + " ", text[start:stop], kind, start, stop) for k in range(1, len(words) + 1)]
+    return found
+
+
 def trusted_labels(values: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Labels that mostly introduce personal data, and its kind.
 
@@ -139,7 +176,8 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id") -> DataFrame:
             rows = []
             for text in texts:
                 known = known_spans(text or "")
-                rows.append((known, labelled_values(text or "", known)))
+                labelled = labelled_values(text or "", known)
+                rows.append((known, labelled + values_after_words(text or "", known, labelled)))
             yield pd.DataFrame(rows, columns=["known", "labelled"])
 
     # Partition and place in it number the rows; writing the table fixes the numbers.
@@ -153,6 +191,8 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     learned = (
         values.where(free)
         .join(trusted_labels(values), "label")
+        .groupBy("row", "start", "stop")
+        .agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))  # of the most trusted label
         .groupBy("row")
         .agg(F.collect_list(F.struct(place.alias("place"), "start", "stop", "kind")).alias("learned"))
     )

@@ -113,6 +113,14 @@ def test_labels_lead_to_identifiers_without_a_known_form(spark):
     assert {r.doc_id: r.text for r in clean.collect()}[8] == "use token=[SECRET] now"
 
 
+def test_plain_words_lead_to_identifiers_too(spark):
+    # Invented addresses and account names.
+    texts = [f"Hello, my login is user{k}@mail{k}.example today" for k in range(6)]
+    texts += ["well, my login is (zork77x), thanks", "the road is long and my login is gone", "we saw model 4711b there", *odd_texts()]
+    rows = {r.doc_id: r.spans for r in identifier_report(documents(spark, texts)).collect()}
+    assert rows[0] == "email:19:38" and rows[6] == "email:19:26" and rows[7] == rows[8] == "" and len(rows) == len(texts)
+
+
 def test_long_values_after_a_label_are_masked_to_their_end(spark):
     # Invented credentials.
     texts = [f"use token={k:016x}ab{k}c now" for k in range(1, 9)] + [f"use token={'Xy-z.' * 1000}Q now"]
