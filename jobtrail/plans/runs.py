@@ -368,16 +368,24 @@ def task_critical_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return critical_chain.task_critical_chain(_log(spark, data_dir), _jobs(spark, data_dir), readers.retries_from_dir(spark, data_dir))
 
 
-def queue_slot_holders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return competition.queue_slot_holders(_timeline(spark, data_dir), tasks.slowest_user_tasks(_tasks(spark, data_dir)))
+def queue_slot_holders(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = tasks.DEFAULT_PERIOD_START,
+    end: str = tasks.DEFAULT_PERIOD_END,
+    limit: int = tasks.SLOWEST_TASKS_LIMIT,
+    waiting: str = "activated",
+) -> DataFrame:
+    slow = tasks.slowest_user_tasks(_tasks(spark, data_dir), start, end, limit)
+    return competition.queue_slot_holders(_timeline(spark, data_dir), slow, waiting)
 
 
 def failure_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.failure_patterns(_log(spark, data_dir), _jobs(spark, data_dir))
 
 
-def failure_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
-    return early_warning.failure_early_warning(_log(spark, data_dir), _jobs(spark, data_dir))
+def failure_early_warning(spark: SparkSession, data_dir: str, cutoff: str = early_warning.CUTOFF) -> DataFrame:
+    return early_warning.failure_early_warning(_log(spark, data_dir), _jobs(spark, data_dir), cutoff)
 
 
 def job_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
