@@ -81,7 +81,10 @@ def unpacked(ids: bytes, data: bytes, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def beside_candidates(anchors: DataFrame, candidates: DataFrame, same_label: bool) -> DataFrame:
-    """Every block of anchors beside every block of candidates that has the same label, or that has another."""
+    """Every block of anchors beside every block of candidates that has the same label, or that has another.
+
+    Anchors visit every cell, so together the visits take far more than their table and must not be broadcast.
+    """
     cells = int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = candidates.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(cells)).cast("int")).alias("c")
     visits = anchors.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))).alias("a")
@@ -89,7 +92,7 @@ def beside_candidates(anchors: DataFrame, candidates: DataFrame, same_label: boo
     fits = (F.col("a.cell") == F.col("c.cell")) & (F.col("a.length") == F.col("c.length")) & (labels if same_label else ~labels)
     renamed = F.col("a.ids").alias("anchor_ids"), F.col("a.data").alias("anchors")
     more = [f"a.{name}" for name in anchors.columns if name not in ("label", "length", "ids", "data")]
-    return visits.join(dealt, fits).select("a.length", *renamed, *more, "c.ids", "c.data")
+    return visits.join(dealt.hint("merge"), fits).select("a.length", *renamed, *more, "c.ids", "c.data")
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:

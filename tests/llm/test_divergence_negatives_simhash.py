@@ -11,8 +11,9 @@ import pytest
 import xxhash
 
 from corpus import documents, odd_texts, words
+from jobtrail.llm.common import stored
 from jobtrail.llm.divergence import priced, source_divergence
-from jobtrail.llm.hard_negatives import hard_negatives, packed_scores
+from jobtrail.llm.hard_negatives import beside_candidates, hard_negatives, in_blocks, packed_scores
 from jobtrail.llm.simhash import close_fingerprints, signed, simhash_duplicates
 
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -102,6 +103,16 @@ def test_hard_negatives_equal_brute_force(spark):
     assert hard_negatives(vectors(spark, rows[:0]), "vec_id % 10 = 0").collect() == []
 
 
+def test_anchor_visits_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(k, k % 2, [1.0, float(k)]) for k in range(20)], "vec_id long, label long, vector array<double>")
+    blocks = stored(in_blocks(rows), "blocks")
+    pairs = beside_candidates(blocks, blocks, same_label=True)
+    assert pairs.count() >= 2
+    pairs.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def groups_by_hand(prints: list[int]) -> list[int]:
     """The smallest position that each fingerprint is connected with."""
     root = list(range(len(prints)))
