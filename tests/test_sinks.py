@@ -95,6 +95,13 @@ def test_string_rows_write_names_once_and_values_as_text(spark):
     assert data[2] == "2026-04-01 10:00:00.000005" and data[3] is None
 
 
+def test_string_rows_are_compressed(spark):
+    path = _folder()
+    sinks.export_string_rows(spark.createDataFrame([("failed", 1)], "cohort string, job_id bigint"), path)
+    files = glob.glob(f"{path}/rows/part-*")
+    assert files and all(open(f, "rb").read(2) == b"\x1f\x8b" for f in files)
+
+
 def test_combine_results_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x")], "n int, s string")
     b = spark.createDataFrame([("x", 1)], "s string, n int")
