@@ -90,3 +90,12 @@ def test_later_rows_and_outcomes_change_no_risk(spark):
     whole = risks(new, "failed")
     assert len(whole) == 3 and whole[1] > whole[0] == pytest.approx(0.5)
     assert risks(new[:2], "finished") == whole[:2]
+
+
+def test_hosts_without_failures_are_in_no_pattern(spark):
+    rows = [(1, "S", "good", 1, "SCOUT", None, 5, 0), (1, "S", "bad", 1, "SCOUT", None, 3, 2), (2, "S", "good", 1, "SCOUT", None, 1, 1)]
+    kinds = ", ".join(f"{f} {kind}" for f, kind in failure_patterns.FEATURES.items())
+    sets = failure_patterns.feature_sets(spark.createDataFrame(rows, f"task_id long, {kinds}, jobs long, failed_jobs long"))
+    with_host = {(r["task_id"], r["_values"][1]) for r in sets.where("bits & 2 != 0").collect()}
+    assert with_host == {(1, "bad"), (2, "good")}
+    assert sets.where("task_id = 1 and jobs = 5").count() == 7  # site, attempt and scout flag in any combination
