@@ -297,3 +297,16 @@ def test_status_coverage_merges_overlaps_across_midnight(spark):
     got = {r["status"]: r for r in timeline.status_coverage_by_task(timeline.job_timeline(log, jobs)).collect()}
     assert got["running"]["covered_hours"] == 5.0 and got["running"]["coverage_share"] == 1.0
     assert got["failed"]["covered_hours"] == 0.0 and got["failed"]["span_hours"] == 5.0
+
+
+def test_timeline_of_all_jobs_keeps_small_partitions(spark):
+    """Joined by a shuffle, as large tables are."""
+    log = log_frame(spark, [(j, at(h), s, "X", "h") for j in range(1, 9) for s, h in (("running", 0), ("failed", 1))])
+    rows = timeline.job_timeline(log, jobs_frame(spark, [job_row(j) for j in range(1, 9)]).hint("merge"))
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_category_domain_places_null_keys_first(spark):
+    df = spark.createDataFrame([(1, 5, "a"), (2, 9, "b"), (None, 7, "c"), (None, 6, "b"), (1, 4, "d")], "k int, n int, site string")
+    found = {r["value"]: r["ordinal"] for r in profile.category_domain(df, ["site"], ["k", "n"]).collect()}
+    assert found == {"b": 0, "c": 1, "d": 2, "a": 3}
