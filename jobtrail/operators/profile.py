@@ -303,9 +303,10 @@ def column_ranges(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def category_domain(df: DataFrame, cols: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
     """Distinct non-NULL values of each text column, numbered 0.. by first appearance.
 
-    The first appearance is the smallest ``order`` key among the value's rows, found by
-    a grouped minimum; values are then numbered inside each feature through global
-    positions, so no feature's values have to meet in one task.
+    The first appearance is the smallest ``order`` key among the value's rows.  The key's first column is
+    compared alone at first, so that whole keys are only built for the few rows that start with its smallest
+    value.  Values are then numbered inside each feature through global positions, so no feature's values have to
+    meet in one task.
     """
     cols = cols or ["status", "site", "final_status"]
     order = order or ["job_id", "status_ts", "status", "host", "site", "end_ts"]
@@ -314,6 +315,13 @@ def category_domain(df: DataFrame, cols: list[str] | None = None, order: list[st
     long = df.select(key.alias("_k"), F.explode(pairs).alias("_p")).select(
         F.col("_p.f").alias("feature"), F.col("_p.v").alias("value"), "_k"
     )
-    firsts = long.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.min("_k").alias("_first"))
+    long = long.where(F.col("value").isNotNull())
+    lead = F.col(f"_k.{order[0]}")
+    # Nulls come first in the order, but a minimum passes over them.
+    least = F.when(~F.bool_or(lead.isNull()), F.min(lead))
+    leads = cut_lineage(long.groupBy(F.col("feature").alias("_f"), F.col("value").alias("_v")).agg(least.alias("_lead")))
+    few = leads.count() <= BROADCAST_GROUPS
+    starts = (F.col("feature") == F.col("_f")) & (F.col("value") == F.col("_v")) & lead.eqNullSafe(F.col("_lead"))
+    firsts = long.join(F.broadcast(leads) if few else leads, starts).groupBy("feature", "value").agg(F.min("_k").alias("_first"))
     ranked = rank_within(firsts, ["feature"], [F.col("_first").asc()], name="_rank")
     return ranked.select("feature", "value", (F.col("_rank") - 1).cast("int").alias("ordinal"))
