@@ -8,6 +8,7 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobtrail.operators import profile
@@ -65,6 +66,37 @@ def test_one_folder_per_task_and_path_even_for_long_labels(spark):
     assert back.where(F.col("sequence") == long_label).count() == 2000
 
 
+def test_many_short_paths_are_written_in_the_layout_of_spark_without_its_cost_per_file(spark):
+    # Made-up site values: quotes, a separator, line breaks, spaces, an empty string and a NULL.
+    sites = ['say "x"', "a,b", "two\nlines", '"\n"', " x ", "", None, "\u00e9"]
+    rows = [_row(i, i % 40, f"['s{i % 7}']", diag_site=sites[i % len(sites)]) for i in range(560)] + [_row(900, None, None)]
+    df = _report_rows(spark, rows)
+    path, plain = sinks.write_by_sequence(df, _folder()), _folder()
+    keys = [F.col("task_id").alias("task"), F.md5("sequence").alias("sequence_id")]
+    df.select("*", *keys).repartition(1).write.options(**sinks.CSV_OPTIONS).partitionBy("task", "sequence_id").csv(plain)
+
+    def lines(root):
+        found = {}
+        for file in glob.glob(f"{root}/*/*/*.csv"):
+            header, rest = open(file, newline="").read().split("\n", 1)
+            found.setdefault(os.path.relpath(os.path.dirname(file), root), []).append((header, sorted(rest.split("\n"))))
+        return found
+
+    assert lines(path) == lines(plain)
+    # Hadoop's local file system, which starts a process for each file, leaves a checksum next to it.
+    assert not glob.glob(f"{path}/*/*/.*.crc")
+    back = sinks.read_csv(spark, path, reports.REPORT_SCHEMA)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_no_rows_give_no_folders_and_an_existing_folder_is_kept(spark):
+    path = sinks.write_by_sequence(_report_rows(spark, []), _folder())
+    assert os.listdir(path) == ["_SUCCESS"]
+    assert sinks.read_csv(spark, path, reports.REPORT_SCHEMA).count() == 0
+    with pytest.raises(FileExistsError):
+        sinks.write_by_sequence(_report_rows(spark, []), path)
+
+
 def test_csv_keeps_spaces_around_texts(spark):
     df = _report_rows(spark, [_row(1, 7, "['a']", diag_site=" running ")])  # a made-up value
     back = sinks.read_csv(spark, sinks.write_csv(df, _folder()), reports.REPORT_SCHEMA)
