@@ -85,14 +85,14 @@ def test_many_short_paths_are_written_in_the_layout_of_spark_without_its_cost_pe
     assert lines(path) == lines(plain)
     # Hadoop's local file system, which starts a process for each file, leaves a checksum next to it.
     assert not glob.glob(f"{path}/*/*/.*.crc")
-    back = sinks.read_csv(spark, path, reports.REPORT_SCHEMA)
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    for back in (sinks.read_by_sequence(spark, path, reports.REPORT_SCHEMA), sinks.read_csv(spark, path, reports.REPORT_SCHEMA)):
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
 
 def test_no_rows_give_no_folders_and_an_existing_folder_is_kept(spark):
     path = sinks.write_by_sequence(_report_rows(spark, []), _folder())
     assert os.listdir(path) == ["_SUCCESS"]
-    assert sinks.read_csv(spark, path, reports.REPORT_SCHEMA).count() == 0
+    assert sinks.read_by_sequence(spark, path, reports.REPORT_SCHEMA).count() == 0
     with pytest.raises(FileExistsError):
         sinks.write_by_sequence(_report_rows(spark, []), path)
 
