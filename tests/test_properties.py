@@ -127,6 +127,29 @@ def test_kmodes_reaches_a_fixed_point_independent_of_partitioning(spark, small_d
         assert all(later <= earlier for earlier, later in zip(costs, costs[1:]))
 
 
+def test_centres_hold_the_most_frequent_values_without_shuffling_the_tuples(spark):
+    # "a" has many values, two of them frequent enough to go on in several tasks; ties go to the smallest.
+    a = F.when(F.col("id") % 5 == 0, F.lit(7)).when(F.col("id") % 5 == 1, F.lit(None)).otherwise(F.col("id") % 2500)
+    df = spark.range(0, 20000, 1, 6).select(a.alias("a"), (F.col("id") % 3).cast("string").alias("b"), (F.col("id") % 1999 / 8).alias("c"))
+    features = ["a", "b", "c"]
+    tuples = clustering.feature_tuples(df, features).localCheckpoint()
+    layouts = clustering._layouts(tuples, features)
+    assert [f for f, _ in layouts] == [0, 2]
+    centres = {0: [(7, "0", 1.0), (None, "1", 2.0), (12, "2", None)], 1: [(3, "1", 0.0), (7, "1", 5.0), (8, "2", 5.0)]}
+    modes = clustering._modes(layouts, [df.schema[c].dataType for c in features], centres)
+    placed = clustering.assign(tuples, features, centres)
+    expected = {}
+    for f, c in enumerate(features):
+        for r in placed.groupBy("run", "cluster", c).agg(F.sum("weight").alias("w")).collect():
+            slot = (r["run"] * 3 + r["cluster"]) * 3 + f
+            best = (-r["w"], r[c] is not None, r[c] if r[c] is not None else 0)
+            expected[slot] = min(expected.get(slot, best), best, key=lambda b: b if b[1] else b[:2])
+    assert {s: (v, w) for s, (v, w) in modes.items()} == {s: (b[2] if b[1] else None, -b[0]) for s, b in expected.items()}
+    # A task gives few counts, however many values its tuples have.
+    given = clustering._candidates(layouts[1][1].select(*features, "weight"), 2, [], centres)
+    assert given.count() <= 3 * 6 * layouts[1][1].rdd.getNumPartitions()
+
+
 def test_kmodes_never_returns_centres_that_still_move(spark, small_dir):
     with pytest.raises(RuntimeError, match="still moved"):
         clustering.kmodes_clusters(runs.job_timeline(spark, small_dir), k=20, n_init=1, max_iter=1)
