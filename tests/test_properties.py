@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import tempfile
 
 import pandas as pd
@@ -228,6 +229,9 @@ def test_representative_jobs_are_the_centres_jobs(spark, small_dir):
     got = clustering.representative_jobs(tl, result.centres)
     assert {r["job_id"] for r in got.select("job_id").distinct().collect()} == chosen
     assert got.count() == tl.where(F.col("job_id").isin(list(chosen))).count()
+    # Both tables are filtered when they are read, so no other job's timeline is computed.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Filter .*job_id#\d+L? (?:IN|INSET)[^\n]*\n[^\n]*Relation", plan)) == 2
 
 
 def _split_jobs(df, folder: str, parts: int, first: int, last: int) -> None:
