@@ -306,6 +306,13 @@ def test_timeline_of_all_jobs_keeps_small_partitions(spark):
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_timeline_of_a_longer_log_has_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_PARTITION", 2)
+    log = log_frame(spark, [(j, at(h), s, "X", "h") for j in range(1, 9) for s, h in (("running", 0), ("failed", 1))])
+    rows = timeline.job_timeline(log, jobs_frame(spark, [job_row(j) for j in range(1, 9)]).hint("merge"))
+    assert rows.rdd.getNumPartitions() == 8 and rows.count() == 16
+
+
 def test_category_domain_places_null_keys_first(spark):
     df = spark.createDataFrame([(1, 5, "a"), (2, 9, "b"), (None, 7, "c"), (None, 6, "b"), (1, 4, "d")], "k int, n int, site string")
     found = {r["value"]: r["ordinal"] for r in profile.category_domain(df, ["site"], ["k", "n"]).collect()}
