@@ -16,6 +16,7 @@ from jobtrail.plans import runs
 from jobtrail.sources import readers
 from jobtrail.sources.schemas import JOBS_SCHEMA, JOBS_TABLE, STATUS_LOG_SCHEMA, STATUS_LOG_TABLE
 from jobtrail.streaming import incremental
+from rows import at, job_row, jobs_frame, log_frame
 
 
 def _rows(df):
@@ -194,6 +195,22 @@ def test_timeline_store_is_idempotent_and_order_free(spark, small_dir):
     assert _rows(store.current()) == _rows(runs.job_timeline(spark, small_dir))
 
 
+def test_stored_log_gets_more_partitions_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_PARTITION", 4)
+    partitions = []
+
+    def recompute(log, jobs):
+        partitions.append(log.rdd.getNumPartitions())
+        return timeline.status_durations(log, jobs)
+
+    store = incremental.JobStore(spark, tempfile.mkdtemp(prefix="jobtrail-store-"), recompute)
+    log = log_frame(spark, [(j, at(h), "running", "X", "h") for j in range(8) for h in range(4)])
+    jobs = jobs_frame(spark, [job_row(j) for j in range(8)])
+    store.apply_batch(0, log.where("hour(status_ts) < 2"), jobs)
+    store.apply_batch(1, log.where("hour(status_ts) >= 2"), None)
+    assert partitions == [4, 8] and store.current().count() == 32
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
