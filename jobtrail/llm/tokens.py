@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from string import ascii_letters
 
 import numpy as np
 import pandas as pd
@@ -105,17 +106,30 @@ class Encoder:
     text are those of its space-separated words one after another.  Most words of a
     corpus repeat, so few reach the tokenizer itself.  The memory is emptied when the
     words in it exceed ``HELD_CHARS`` characters.
+
+    New words of letters alone are encoded together if the tokenizer marks the last id of
+    each word.  Case and a full stop or comma at the end make no new word for a tokenizer
+    that ignores the one and splits off the other.
     """
 
     HELD_CHARS = 6_000_000
     _loaded: dict[bytes, Encoder] = {}
 
     def __init__(self, definition: bytes) -> None:
+        # Spark runs a task on every core, so the tokenizer's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.known: dict[str, bytes] = {}
         self.held = 0
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(ascii_letters) == ascii_letters.lower()
+        self.split_off = tuple(c for c in ".," if splitter is not None and len(splitter.pre_tokenize_str(ascii_letters + c)) == 2)
+        mark = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last_of_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.last_of_word[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
 
     @classmethod
     def of(cls, definition: bytes) -> Encoder:
@@ -125,19 +139,46 @@ class Encoder:
             cls._loaded[key] = cls(definition)
         return cls._loaded[key]
 
+    def _remember(self, words: list[str]) -> None:
+        """Encode different words and keep their ids."""
+        self.held += sum(map(len, words))
+        letters = [w for w in words if w.isalpha()]
+        if letters:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.last_of_word[ids]) + 1
+            # Every word has one last id at least, so with as many as words each has one.
+            if len(ends) == len(letters) and ends[-1] == len(ids):
+                data, places = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.known.update(zip(letters, [data[a:b] for a, b in zip(places, places[1:])]))
+                words = [w for w in words if not w.isalpha()]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _plain(self, word: str) -> tuple[str, str]:
+        """The word as it is encoded, and the mark split off its end."""
+        end = word[-1] if word.endswith(self.split_off) else ""
+        core = word[:-1] if end else word
+        if not (core.isascii() and core.isalpha()):
+            return word, ""
+        return core.lower() if self.ignores_case else core, end
+
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of a text (null: of the empty text), without an end id."""
-        words = (text or "").replace("\n", " ").split(" ")
-        new = [w for w in words if w not in self.known]
+        words, known = (text or "").replace("\n", " ").split(" "), self.known
+        new = [w for w in words if w not in known]
         if new:
             if self.held > self.HELD_CHARS:
-                self.known.clear()
+                known.clear()
                 self.held, new = 0, words
-            new = list(dict.fromkeys(new))
-            self.held += sum(map(len, new))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+            plain = {w: self._plain(w) for w in new}
+            unknown = {part for parts in plain.values() for part in parts if part not in known}
+            if unknown:
+                self._remember(list(unknown))
+            for word, (core, end) in plain.items():
+                if word not in known:
+                    self.held += len(word)
+                    known[word] = known[core] + known[end]
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4")
 
 
 def store_tokens(docs: DataFrame, order: list[str], tokenizer: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from jobtrail.llm.nearest import nearest_vectors
 from jobtrail.llm.packing import hilbert_keys, packed_pieces
 from jobtrail.llm.repeats import repeat_report
 from jobtrail.llm.token_files import token_files
-from jobtrail.llm.tokens import PackedIds, default_tokenizer, pack
+from jobtrail.llm.tokens import Encoder, PackedIds, default_tokenizer, pack
 
 
 def direct_ids(text: str | None) -> np.ndarray:
@@ -38,6 +38,19 @@ def test_packed_ids_round_trip_and_random_access(bits):
     assert len(PackedIds(pack(ids[:0], bits)).read()) == 0
 
 
+def test_case_and_full_stops_make_no_new_words():
+    with open(default_tokenizer(), "rb") as f:
+        encoder = Encoder(f.read())
+    tokenizer = encoder.tokenizer
+    texts = ["river, stone. ", "Stone River. RIVER, stone", "I'S Don't. a.b C.. É. J\u030c 12. straße STRASSE ẞ İ. \u3000x"]
+    found = [encoder.encode(texts[0])]
+    encoder.tokenizer = None  # only known words from here on
+    found.append(encoder.encode(texts[1]))
+    encoder.tokenizer = tokenizer
+    found.append(encoder.encode(texts[2]))
+    assert [x.tolist() for x in found] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_token_files_hold_the_tokenizers_ids(spark):
     texts = [*odd_texts(), " ".join(words(1, 300)), "tabs\tand\x0bother space's"]
     rows = token_files(documents(spark, texts)).orderBy("doc_id").collect()
