@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.columns import error_signature
 from jobtrail.operators import clustering, history, profile, selection, sites, tasks, timeline
+from jobtrail.plans import reports
 from rows import at, job_row, jobs_frame, log_frame, tasks_frame
 
 # Each job's log as (status, hours after its start); every job ended 'failed'.
@@ -313,6 +314,18 @@ def test_timeline_of_a_longer_log_has_more_partitions(spark, monkeypatch):
     assert rows.rdd.getNumPartitions() == 8 and rows.count() == 16
 
 
+def test_rates_are_joined_to_a_longer_log_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_PARTITION", 2)
+    log = log_frame(spark, [(j, at(h), s, "X", "h") for j in range(1, 9) for s, h in (("running", 0), ("failed", 1))])
+    jobs, threshold = jobs_frame(spark, [job_row(j) for j in range(1, 9)]), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = reports.task_exploration(log, jobs)
+        assert rows.rdd.getNumPartitions() == 8 and rows.count() == reports.task_exploration(log, jobs, [job_row(1)[1]]).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_category_domain_places_null_keys_first(spark):
     df = spark.createDataFrame([(1, 5, "a"), (2, 9, "b"), (None, 7, "c"), (None, 6, "b"), (1, 4, "d")], "k int, n int, site string")
     found = {r["value"]: r["ordinal"] for r in profile.category_domain(df, ["site"], ["k", "n"]).collect()}
