@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType
 
 from jobtrail.operators.profile import as_text
 from jobtrail.operators.selection import cell_matches
@@ -21,15 +22,26 @@ BROADCAST_VALUES = 100_000
 BROADCAST_CHARACTERS = 20_000_000
 
 
+def _told_apart(df: DataFrame, name: str) -> Column:
+    """A column's values, as text only where different values may have the same text or equal ones different texts."""
+    return F.col(name) if isinstance(df.schema[name].dataType, (IntegralType, TimestampNTZType, DateType)) else as_text(df, name)
+
+
 def save_cells(df: DataFrame, folder: str) -> None:
-    """Write the rows of ``df`` and the dictionary of their cells to ``folder``, which must not hold any yet."""
+    """Write the rows of ``df`` and the dictionary of their cells to ``folder``, which must not hold any yet.
+
+    The dictionary is made column by column, so that only one is read at a time and each different value is
+    turned into text once.
+    """
     df.write.option("compression", "zstd").parquet(f"{folder}/rows")
     rows = df.sparkSession.read.parquet(f"{folder}/rows")
-    sizes = rows.agg(F.count(F.lit(1)).alias("n"), *[F.approx_count_distinct(as_text(rows, c)).alias(f"d{i}") for i, c in enumerate(rows.columns)]).first()
+    sizes = rows.agg(F.count(F.lit(1)).alias("n"), *[F.approx_count_distinct(_told_apart(rows, c)).alias(f"d{i}") for i, c in enumerate(rows.columns)]).first()
     repeated = [c for i, c in enumerate(rows.columns) if sizes[f"d{i}"] * REPEATS <= sizes["n"]]
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), as_text(rows, c).alias("value")) for c in repeated])
-    found = rows.select(F.explode(cells).alias("cell")).select("cell.*") if repeated else rows.sparkSession.createDataFrame([], "column string, value string")
-    found.where("value is not null").distinct().write.parquet(f"{folder}/values")
+    values = rows.sparkSession.createDataFrame([], "column string, value string")
+    for c in repeated:
+        found = rows.select(_told_apart(rows, c).alias("cell")).where("cell is not null").distinct()
+        values = values.union(found.select(F.lit(c), as_text(found, "cell")))
+    values.write.parquet(f"{folder}/values")
 
 
 def search_cells(spark: SparkSession, folder: str, search: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+from datetime import datetime
 
 import pytest
 
@@ -34,6 +35,20 @@ def test_each_repeated_value_is_tried_once(spark, capsys):
     assert set(re.findall(r"RLIKE\((?:cast\()?(\w+)#", capsys.readouterr().out)) == {"cell2"}  # the column without values
 
 
+def test_the_dictionary_is_made_without_copying_rows_for_each_cell(spark, monkeypatch):
+    def refuse(*columns):
+        raise AssertionError("a row is copied for each of its cells")
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="jobtrail-cells-"), "cells")
+    df = spark.createDataFrame([(datetime(2026, 4, 1, 0, 0, k % 3), float(k % 2), k % 4) for k in range(40)], "at timestamp_ntz, part double, n long")
+    with monkeypatch.context() as patched:
+        patched.setattr(cells.F, "explode", refuse)
+        cells.save_cells(df, folder)
+    assert spark.read.parquet(f"{folder}/values").count() == 3 + 2 + 4
+    for search in ("00:00:0[12]", "0.0 ^3$", "2026 1"):
+        assert cells.search_cells(spark, folder, search).count() == selection.search_patterns(df, search).count(), search
+
+
 def test_empty_tables_have_no_rows(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="jobtrail-cells-"), "cells")
     cells.save_cells(spark.createDataFrame([], SCHEMA), folder)
