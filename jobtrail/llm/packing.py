@@ -52,19 +52,25 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return gray
 
 
+def trigram_counts(texts: list[str | None]) -> np.ndarray:
+    """How often each text has trigrams of each of ``FEATURES`` hashes.  A few texts at a time fit the processor's cache."""
+    some = [(t or "").encode("utf-8", "surrogatepass") + b"\0\0\0" for t in texts]
+    data = np.frombuffer(b"".join(some), np.uint8).astype(np.uint32)
+    gram = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
+    slot = (gram * np.uint32(0x9E3779B1) >> np.uint32(22)).astype(np.int64)
+    slot += np.repeat(np.arange(0, len(some) * FEATURES, FEATURES), [len(x) for x in some])[:-2]
+    inside = (data[:-2] != 0) & (data[1:-1] != 0) & (data[2:] != 0)
+    return np.bincount(slot[inside], minlength=len(some) * FEATURES).reshape(len(some), FEATURES)
+
+
 def curve_keys(texts: list[str | None]) -> np.ndarray:
     """The curve position of each text; an empty or null one lies where the zero vector does."""
     direction = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS))
     keys = []
     for at in range(0, len(texts), 512):  # bounds the matrix of counts
-        some = [(t or "").encode("utf-8", "surrogatepass") + b"\0\0\0" for t in texts[at : at + 512]]
-        data = np.frombuffer(b"".join(some), np.uint8).astype(np.uint32)
-        owner = np.repeat(np.arange(len(some)), [len(x) for x in some])[:-2]
-        gram = data[:-2] | data[1:-1] << np.uint32(8) | data[2:] << np.uint32(16)
-        inside = (data[:-2] != 0) & (data[1:-1] != 0) & (data[2:] != 0)
-        slot = (gram * np.uint32(0x9E3779B1) >> np.uint32(22)).astype(np.int64)
-        counts = np.bincount((owner * FEATURES + slot)[inside], minlength=len(some) * FEATURES)
-        vectors = np.sqrt(counts.reshape(len(some), FEATURES))
+        some = texts[at : at + 512]
+        counts = np.concatenate([trigram_counts(some[k : k + 16]) for k in range(0, len(some), 16)])
+        vectors = np.sqrt(counts)
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         levels = np.clip((vectors @ direction / 4 + 0.5) * (1 << LEVEL_BITS), 0, (1 << LEVEL_BITS) - 1)
         keys.append(hilbert_keys(levels.astype(np.int64), LEVEL_BITS))

@@ -17,7 +17,7 @@ from jobtrail.llm.identifiers import identifier_report, known_spans, without_ide
 from jobtrail.llm.language import LETTERS, predicted_languages, with_known_language
 from jobtrail.llm.near_duplicates import near_duplicates, without_near_duplicates
 from jobtrail.llm.nearest import nearest_vectors
-from jobtrail.llm.packing import hilbert_keys, packed_pieces
+from jobtrail.llm.packing import FEATURES, hilbert_keys, packed_pieces, trigram_counts
 from jobtrail.llm.repeats import repeat_report
 from jobtrail.llm.token_files import token_files
 from jobtrail.llm.tokens import Encoder, PackedIds, default_tokenizer, pack
@@ -29,6 +29,17 @@ def direct_ids(text: str | None) -> np.ndarray:
     return np.array(Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids + [1], "<u4")
 
 
+def test_trigrams_are_counted_within_each_text():
+    texts = ["abcabc", None, "", "ab", "süß süß", "a\0bcd"]
+    counts = trigram_counts(texts)
+    assert counts.shape == (len(texts), FEATURES)
+    for text, row in zip(texts, counts):
+        data = (text or "").encode()
+        grams = [data[k : k + 3] for k in range(len(data) - 2) if 0 not in data[k : k + 3]]
+        slots = [(int.from_bytes(g, "little") * 0x9E3779B1 % 2**32) >> 22 for g in grams]
+        assert {k: int(row[k]) for k in row.nonzero()[0]} == {k: slots.count(k) for k in slots}
+
+
 @pytest.mark.parametrize("bits", [1, 7, 16, 17, 32])
 def test_packed_ids_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 9001)
